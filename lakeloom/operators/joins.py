@@ -1,0 +1,23 @@
+"""Size-checked broadcast.
+
+A side is broadcast only after its row count has been proven to be at most
+a bound (the check reads at most ``bound + 1`` rows per task).  Beyond the
+bound the plain frame is returned and Spark shuffles both sides, with AQE
+free to split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
+
+
+def rows_at_most(df: DataFrame, bound: int) -> bool:
+    return df.limit(bound + 1).count() <= bound
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if rows_at_most(df, max_rows) else df
