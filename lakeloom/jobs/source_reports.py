@@ -144,3 +144,94 @@ def approx_skewed_keys(spark: SparkSession, tables_dir: str, threshold: float =
     """customer_id values holding at least 5% of purchases."""
     return hot_keys(Tables(spark, tables_dir).purchases, "customer_id", threshold)
 
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used to test them.
+
+BOUNDED_INTERVAL_SQL = "SELECT * FROM purchases WHERE sale_id > 100000 AND sale_id <= 400000"
+
+OPEN_INTERVAL_SQL = "SELECT * FROM customers WHERE updated_at > TIMESTAMP '2024-05-01 00:00:00'"
+
+REINGEST_ROWS_SQL = "SELECT * FROM purchases WHERE updated_at IS NOT NULL"
+
+STAMPED_BATCH_SQL = "SELECT *, '2024-07-01_13-05-09' AS jdbc_extract_time FROM purchases"
+
+ACCOUNT_KEY_SQL = "SELECT AccountID, concat_ws('_', AccountType, Status, Currency) AS partition_key FROM accounts"
+
+LOWERCASED_ACCOUNTS_SQL = """
+SELECT AccountID AS accountid, CustomerID AS customerid, AccountType AS accounttype, Currency AS currency,
+       Balance AS balance, OpenedOn AS openedon, LastActivity AS lastactivity, Status AS status,
+       BranchCode AS branchcode
+FROM accounts
+"""
+
+TYPED_EMPLOYEES_SQL = """
+SELECT employee_id, first_name, last_name, email, department, manager_id, hired_on,
+       CAST(salary AS VARCHAR) AS salary, updated_at, terminated_on
+FROM employees
+"""
+
+CAST_FAILURES_SQL = r"""
+SELECT AccountID, 'BranchCode' AS column_name, BranchCode AS value FROM accounts
+WHERE BranchCode IS NOT NULL
+  AND (NOT regexp_full_match(BranchCode, '\s*[+-]?[0-9]+\s*') OR TRY_CAST(trim(BranchCode) AS INTEGER) IS NULL)
+UNION ALL
+SELECT AccountID, 'Balance', CAST(Balance AS VARCHAR) FROM accounts
+WHERE Balance IS NOT NULL AND TRY_CAST(Balance AS DECIMAL(12,2)) IS NULL
+"""
+
+READ_RANGES_SQL = """
+WITH st AS (
+  SELECT lwm_value FROM extract_log WHERE source = 'retail_core.public.purchases'
+  ORDER BY seq DESC LIMIT 1),
+r AS (SELECT sale_id FROM purchases
+      WHERE sale_id > (SELECT CAST(lwm_value AS BIGINT) FROM st)),
+b AS (SELECT min(sale_id) AS lo, max(sale_id) AS hi FROM r),
+n AS (SELECT lo, hi, CASE WHEN hi = lo THEN 1 WHEN hi - lo < 4 THEN hi - lo ELSE 4 END AS n FROM b
+      WHERE lo IS NOT NULL),
+s AS (SELECT lo, hi, n, CAST(trunc(hi / n) AS BIGINT) - CAST(trunc(lo / n) AS BIGINT) AS stride FROM n),
+idx AS (SELECT CASE WHEN s.n = 1 OR r.sale_id < s.lo + s.stride THEN 0
+                    WHEN r.sale_id >= s.lo + (s.n - 1) * s.stride THEN s.n - 1
+                    ELSE (r.sale_id - s.lo) // s.stride END AS partition_index
+        FROM r, s),
+c AS (SELECT partition_index, count(*) AS row_count FROM idx GROUP BY partition_index)
+SELECT CAST(g.i AS INTEGER) AS partition_index, s.lo AS lower_bound, s.hi AS upper_bound,
+       coalesce(c.row_count, 0) AS row_count
+FROM s, range(s.n) g(i) LEFT JOIN c ON c.partition_index = g.i
+"""
+
+PURCHASES_SCHEMA_DRIFT_SQL = """
+WITH o AS (SELECT * FROM source_catalog WHERE table_catalog = 'retail_core' AND table_schema = 'archive'
+           AND table_name = 'purchases'),
+n AS (SELECT * FROM source_catalog WHERE table_catalog = 'retail_core' AND table_schema = 'public'
+      AND table_name = 'purchases')
+SELECT coalesce(o.column_name, n.column_name) AS column_name,
+  CASE WHEN o.column_name IS NULL THEN 'added' WHEN n.column_name IS NULL THEN 'removed'
+       ELSE 'type_changed' END AS change,
+  o.data_type AS old_type, n.data_type AS new_type
+FROM o FULL OUTER JOIN n ON o.column_name = n.column_name
+WHERE o.column_name IS NULL OR n.column_name IS NULL
+   OR o.data_type IS DISTINCT FROM n.data_type OR o.numeric_precision IS DISTINCT FROM n.numeric_precision
+   OR o.numeric_scale IS DISTINCT FROM n.numeric_scale
+   OR o.character_maximum_length IS DISTINCT FROM n.character_maximum_length
+"""
+
+REGION_FOLDER_SPREAD_SQL = """
+SELECT CASE WHEN region = '' THEN NULL ELSE region END AS region, count(*) AS row_count,
+       count(*) / (SELECT count(*) FROM purchases)::DOUBLE AS share
+FROM purchases GROUP BY CASE WHEN region = '' THEN NULL ELSE region END
+"""
+
+ORPHAN_REFERENCES_SQL = """
+SELECT 'purchases' AS table_name, sale_id AS row_id, 'customer_id' AS column_name, customer_id AS missing_id
+FROM purchases WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM customers)
+UNION ALL
+SELECT 'purchases', sale_id, 'employee_id', employee_id FROM purchases
+WHERE employee_id IS NOT NULL AND employee_id NOT IN (SELECT employee_id FROM employees)
+UNION ALL
+SELECT 'accounts', AccountID, 'CustomerID', CustomerID FROM accounts
+WHERE CustomerID IS NOT NULL AND CustomerID NOT IN (SELECT customer_id FROM customers)
+UNION ALL
+SELECT 'employees', employee_id, 'manager_id', manager_id FROM employees
+WHERE manager_id IS NOT NULL AND manager_id NOT IN (SELECT employee_id FROM employees)
+"""

@@ -103,3 +103,70 @@ def parquet_declared_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The customers raw zone read with a declared schema, batch column kept."""
     return apply_declared_schema(Tables(spark, tables_dir).customer_batches, DECLARED_CUSTOMERS, "postgres",
                                  keep=(STAMP,))
+
+
+# Reference SQL (DuckDB dialect) of the jobs above, used to test them.
+
+_NEWEST_BATCH = """(SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY jdbc_extract_time DESC) AS rn
+    FROM customer_batches WHERE customer_id IS NOT NULL AND {cond}) WHERE rn = 1)"""
+
+PRECOMBINED_CUSTOMERS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY updated_at DESC NULLS LAST, jdbc_extract_time DESC NULLS LAST) AS rn
+  FROM customer_batches WHERE customer_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+CURRENT_CUSTOMERS_VIEW_SQL = f"""
+SELECT *, CAST(customer_id AS VARCHAR) AS partition_key, '2024-07-01_13-05-09' AS jdbc_transform_time
+FROM {_NEWEST_BATCH.format(cond="TRUE")}
+"""
+
+CUSTOMERS_HISTORY_VIEW_SQL = """
+SELECT *, CAST(customer_id AS VARCHAR) AS partition_key, '2024-07-01_13-05-09' AS jdbc_transform_time
+FROM customer_batches
+"""
+
+UPSERTED_CUSTOMERS_SQL = f"""
+WITH t AS {_NEWEST_BATCH.format(cond="jdbc_extract_time < '2024-04-01'")},
+     c AS {_NEWEST_BATCH.format(cond="jdbc_extract_time >= '2024-04-01'")}
+SELECT c.*, CASE WHEN c.customer_id IN (SELECT customer_id FROM t) THEN 'updated' ELSE 'inserted' END AS action
+FROM c
+UNION ALL
+SELECT t.*, 'kept' FROM t WHERE t.customer_id NOT IN (SELECT customer_id FROM c)
+"""
+
+LATEST_PURCHASE_SQL = """
+WITH p AS (
+  SELECT customer_id, sale_id, region, amount, sold_at, updated_at FROM purchases
+  WHERE customer_id IS NOT NULL AND updated_at IS NOT NULL),
+i1 AS (SELECT * FROM p WHERE updated_at > TIMESTAMP '2023-12-31 00:00:00'
+                         AND updated_at <= TIMESTAMP '2024-04-01 00:00:00'),
+i2 AS (SELECT * FROM p WHERE updated_at > (SELECT max(updated_at) FROM i1)),
+r1 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+        ORDER BY sold_at DESC, sale_id DESC) AS rn FROM i1) WHERE rn = 1),
+r2 AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+        ORDER BY sold_at DESC, sale_id DESC) AS rn FROM i2) WHERE rn = 1)
+SELECT * FROM r2
+UNION ALL
+SELECT * FROM r1 WHERE customer_id NOT IN (SELECT customer_id FROM r2)
+"""
+
+REBUILT_CUSTOMERS_VIEW_SQL = """
+SELECT *, '2024-07-01_13-05-09' AS jdbc_extract_time, CAST(customer_id AS VARCHAR) AS partition_key,
+       '2024-07-01_13-05-09' AS jdbc_transform_time
+FROM customers WHERE updated_at IS NOT NULL
+"""
+
+BATCHES_IN_DATE_RANGE_SQL = """
+SELECT * FROM customer_batches
+WHERE substr(jdbc_extract_time, 1, 10) BETWEEN '2024-03-01' AND '2024-03-31'
+"""
+
+DECLARED_CUSTOMERS_SCAN_SQL = """
+SELECT CAST(customer_id AS BIGINT) AS customer_id, CAST(credit_limit AS DOUBLE) AS credit_limit,
+       CAST(is_active AS VARCHAR) AS is_active, NULL::VARCHAR AS loyalty_tier, jdbc_extract_time
+FROM customer_batches
+"""

@@ -63,3 +63,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the plain, non-hidden files directly under ``path``."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    return sorted(n for n in names if not n.startswith((".", "_")))

@@ -1,0 +1 @@
+"""Structured Streaming versions of ingest, current view and run monitoring."""
