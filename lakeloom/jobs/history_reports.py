@@ -115,7 +115,7 @@ SELECT customer_id, jdbc_extract_time,
     AS change_type,
   CASE WHEN p_time IS NULL THEN []::VARCHAR[] ELSE list_filter([
     {", ".join(f"CASE WHEN {c} IS DISTINCT FROM p_{c} THEN '{c}' END" for c in CUSTOMER_COLUMNS)}
-  ], x -> x IS NOT NULL) END AS changed_columns
+  ], lambda x: x IS NOT NULL) END AS changed_columns
 FROM versions
 """
 
