@@ -42,10 +42,9 @@ def row_hash_expr(df: DataFrame, columns: Sequence[str] | None = None, mode: str
         return F.sha2(F.concat(*texts), 256)
     if mode != "safe":
         raise ValueError(f"unknown hash mode: {mode!r}")
-    parts = [
-        F.when(t.isNull(), F.lit("N")).otherwise(F.concat(F.char_length(t).cast("string"), F.lit(":"), t))
-        for t in texts
-    ]
+    # concat() is NULL when the text is NULL, so coalesce() supplies the "N";
+    # no conditional branches keeps the cast a common subexpression.
+    parts = [F.coalesce(F.concat(F.char_length(t).cast("string"), F.lit(":"), t), F.lit("N")) for t in texts]
     return F.sha2(F.concat(*parts), 256)
 
 

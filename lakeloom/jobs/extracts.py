@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.hashing import add_row_hash
 from lakeloom.functions.stamps import parse_run_time
 from lakeloom.jobs import DEFAULT_RUN_TIME, SOURCE_NAME, Tables
 from lakeloom.operators.quality import quarantine_rules, split_clean
@@ -109,8 +110,10 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, run_time=DEFAU
     clean, bad = split_clean(purchases, quarantine_rules("updated_at", partition, "attributes"))
     stamp = parse_run_time(run_time).strftime("%Y-%m-%d_%H-%M-%S")
     log = RunLog(spark, f"{work}/run_log")
-    landed = write_batch(clean.withColumn("jdbc_extract_time", F.lit(stamp)), raw_table_dir(f"{work}/raw", spec),
-                         "jdbc_extract_time", stamp, spec.extract_s3_partitions)
+    columns = list(clean.columns)
+    landed = write_batch(clean, raw_table_dir(f"{work}/raw", spec), "jdbc_extract_time", stamp,
+                         spec.extract_s3_partitions,
+                         prepare=lambda d: add_row_hash(d.withColumn("jdbc_extract_time", F.lit(stamp)), columns))
     quarantine_dir = f"{work}/quarantine/{spec.source}"
     bad.withColumn("jdbc_extract_time", F.lit(stamp)).write.mode("overwrite").parquet(quarantine_dir)
     quarantined = spark.read.parquet(quarantine_dir)

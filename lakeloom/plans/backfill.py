@@ -41,7 +41,7 @@ def _ts(text: str) -> dt.datetime:
 
 def backfill(spark: SparkSession, source: DataFrame, source_id: str, mark_column: str, table_dir: str,
              run_log: RunLog, start_mark: str, step: dt.timedelta = dt.timedelta(days=1),
-             partition_columns: tuple[str, ...] = (), chunks_per_job: int = 31,
+             partition_columns: tuple[str, ...] = (), chunks_per_job: int = 62,
              stamp_column: str = "jdbc_extract_time", max_chunks: int | None = None) -> list[Chunk]:
     """Land ``source`` chunk by chunk from ``start_mark`` (or the logged mark)."""
     state = run_log.latest(source_id)
@@ -79,13 +79,12 @@ def backfill(spark: SparkSession, source: DataFrame, source_id: str, mark_column
         k = ((d - rem) / F.lit(step_us)).cast("long") + F.when(rem > 0, F.lit(1)).otherwise(F.lit(0))
         chunk_end = F.timestamp_micros(F.lit(lo_us) + k * F.lit(step_us)).cast("timestamp_ntz")
         stamped = rows.withColumn(stamp_column, F.date_format(chunk_end, "yyyy-MM-dd_HH-mm-ss"))
-        batch = add_row_hash(stamped, columns)
+        # Rebalance first so hashing and writing run in parallel, hot chunks split by AQE.
+        batch = add_row_hash(stamped.hint("rebalance", stamp_column, *partition_columns), columns)
         obs = Observation(f"backfill_{seq}")
         metrics = [F.count(F.when(F.col(stamp_column) == F.lit(format_stamp(end)), 1)).alias(f"c{i}")
                    for i, (_, end) in enumerate(group)]
         observed = with_exact_copies(batch.observe(obs, *metrics), partition_columns)
-        if partition_columns:
-            observed = observed.hint("rebalance", stamp_column, *partition_columns)
         (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
          .partitionBy(stamp_column, *partition_columns).parquet(table_dir))

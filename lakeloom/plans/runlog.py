@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,19 +75,42 @@ class LogEntry:
 
 
 class RunLog:
-    """Append-only run log stored as Parquet under ``path``."""
+    """Append-only run log under ``path``.
+
+    Each appended row is one small JSON file under ``<path>/entries`` written
+    straight through the file system (milliseconds, no Spark job), which
+    keeps the log write off the critical path of every run.  ``compact()``
+    folds the entries into Parquet under ``<path>/compacted`` once they pile
+    up.  Reads are Spark reads of ``seed`` plus both parts.
+    """
+
+    ENTRIES = "entries"
+    COMPACTED = "compacted"
 
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.seed = seed.select(*LOG_COLUMNS) if seed is not None else None
 
+    def _marker(self) -> str:
+        return f"{self.path}/{self.COMPACTED}/_compacted_upto"
+
+    def _live_entries(self) -> list[str]:
+        """Entry files not yet folded into the compacted Parquet."""
+        upto = (fs.read_text(self.spark, self._marker()) or "").strip()
+        entries = f"{self.path}/{self.ENTRIES}"
+        return [f"{entries}/{n}" for n in fs.list_files(self.spark, entries) if n > upto]
+
     def frame(self) -> DataFrame:
         parts = []
         if self.seed is not None:
             parts.append(self.seed)
-        if fs.has_data_files(self.spark, self.path):
-            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(self.path))
+        compacted = f"{self.path}/{self.COMPACTED}"
+        if fs.has_data_files(self.spark, compacted):
+            parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(compacted))
+        live = self._live_entries()
+        if live:
+            parts.append(self.spark.read.schema(LOG_SCHEMA).json(live))
         if not parts:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         out = parts[0]
@@ -99,13 +124,35 @@ class RunLog:
 
     def latest_success(self, source: str) -> LogEntry | None:
         """The source's newest ``Y`` row."""
-        rows = (self.frame().where((F.col("source") == source) & (F.col("extract_successful") == "Y"))
-                .orderBy(F.col("seq").desc()).limit(1).collect())
-        return LogEntry(**rows[0].asDict()) if rows else None
+        return latest_entry(self.frame().where(F.col("extract_successful") == "Y"), source)
 
     def append(self, entries: list[LogEntry]) -> None:
-        rows = [tuple(getattr(e, c) for c in LOG_COLUMNS) for e in entries]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        """Write the rows as one JSON-lines file (a single atomic create).
+
+        File names start with the write time in nanoseconds, so name order is
+        append order.
+        """
+        if not entries:
+            return
+        text = "\n".join(json.dumps({c: getattr(e, c) for c in LOG_COLUMNS}) for e in entries) + "\n"
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}.json"
+        fs.write_text(self.spark, f"{self.path}/{self.ENTRIES}/{name}", text)
+
+    def compact(self) -> int:
+        """Fold live JSON entries into one Parquet file; returns how many.
+
+        Nothing is deleted: a marker records the last folded entry and readers
+        skip entries up to it.  A crash before the marker is written folds the
+        same entries again later, leaving identical copies, which every
+        reader of the log tolerates.
+        """
+        live = self._live_entries()
+        if not live:
+            return 0
+        (self.spark.read.schema(LOG_SCHEMA).json(live).coalesce(1).write.mode("append")
+         .parquet(f"{self.path}/{self.COMPACTED}"))
+        fs.write_text(self.spark, self._marker(), live[-1].rsplit("/", 1)[-1])
+        return len(live)
 
     @staticmethod
     def entry(source: str, seq: int, lwm: str | None, hwm: str | None, hwm_col_name: str | None,

@@ -72,3 +72,4 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
         return []
     names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
     return sorted(n for n in names if not n.startswith((".", "_")))
+

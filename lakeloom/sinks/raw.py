@@ -15,7 +15,7 @@ describe exactly the rows that landed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -50,23 +50,30 @@ class BatchMetrics:
 
 def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
                 partition_columns: Sequence[str] = (), replace_table: bool = False,
-                mark_column: str | None = None, rebalance: bool = True) -> BatchMetrics:
+                mark_column: str | None = None, rebalance: bool = True,
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> BatchMetrics:
     """Write one batch and return what landed.
 
-    ``df`` must carry ``stamp_column`` (all rows equal to ``stamp``).  With
-    ``rebalance`` the rows are rebalanced by the partition columns first, so
-    each task writes few folders and AQE splits a hot value (one region with
-    a third of all rows) across tasks instead of one.
+    ``prepare`` turns the rows into the stored batch (adds the stamp, which
+    must equal ``stamp``, and the hash).  With ``rebalance`` the rows are
+    first rebalanced, by the partition columns when there are any: one
+    shuffle after which AQE sizes the write tasks, splitting a hot value (one
+    region with a third of all rows) or a skewed read range across tasks, so
+    ``prepare`` (hashing is the costly part) and the write run in parallel
+    and each task writes few folders.
     """
     table_dir = table_dir.rstrip("/")
+    if rebalance:
+        cols = [c for c in partition_columns if c in df.columns]
+        df = df.hint("rebalance", *cols)
+    if prepare is not None:
+        df = prepare(df)
     partition_columns = [c for c in partition_columns if c in df.columns and c != stamp_column]
     observation = Observation(f"batch_{stamp_column}_{stamp}".replace("-", "_"))
     metrics: list[Column] = [F.count(F.lit(1)).alias("row_count")]
     if mark_column:
         metrics.append(F.max(F.col(mark_column)).cast("string").alias("max_mark"))
     observed = with_exact_copies(df.observe(observation, *metrics), partition_columns)
-    if rebalance and partition_columns:
-        observed = observed.hint("rebalance", *partition_columns)
     writer_opts = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}
     if replace_table:
         (observed.write.mode("overwrite").options(**writer_opts)

@@ -60,8 +60,8 @@ def land_batches(raw_dir: str, partition_columns: Sequence[str] = (), stamp_colu
         spark = batch.sparkSession
         stamp = BatchStamps(spark, raw_dir, clock).stamp_for(batch_id)
         source_columns = list(batch.columns)
-        stamped = add_row_hash(batch.withColumn(stamp_column, F.lit(stamp)), source_columns)
-        write_batch(stamped, raw_dir, stamp_column, stamp, partition_columns)
+        write_batch(batch, raw_dir, stamp_column, stamp, partition_columns,
+                    prepare=lambda d: add_row_hash(d.withColumn(stamp_column, F.lit(stamp)), source_columns))
 
     return land
 
