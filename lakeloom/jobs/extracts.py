@@ -121,3 +121,15 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, run_time=DEFAU
             metadata={"row_count": landed.row_count, "quarantined": quarantined.count(), "batch": stamp},
             at=parse_run_time(run_time))
     return quarantined.select("sale_id", F.explode("reasons").alias("reason"))
+
+
+# Reference SQL (DuckDB dialect) of the quarantine reasons, used to test them.
+QUARANTINE_REASONS_SQL = """
+SELECT sale_id, 'null_watermark' AS reason FROM purchases WHERE updated_at IS NULL
+UNION ALL
+SELECT sale_id, 'blank_partition_value' FROM purchases WHERE region IS NULL OR trim(region) = ''
+UNION ALL
+SELECT sale_id, 'bad_json' FROM purchases
+WHERE attributes IS NOT NULL
+  AND NOT CASE WHEN json_valid(attributes) THEN json_type(attributes) = 'OBJECT' ELSE false END
+"""

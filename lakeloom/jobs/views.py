@@ -38,7 +38,7 @@ def transform_current_view(spark: SparkSession, tables_dir: str, run_time=DEFAUL
     result = run_transform(spark, Tables(spark, tables_dir).customer_batches, f"{work}/current",
                            ["customer_id"], run_time, partition_key=["customer_id"], table_name=name,
                            rebuild=True)
-    return spark.read.parquet(result.snapshot)
+    return ViewStore(spark, f"{work}/current").read()
 
 
 def transform_history_view(spark: SparkSession, tables_dir: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
@@ -91,7 +91,7 @@ def reingest_and_rebuild(spark: SparkSession, tables_dir: str, run_time=DEFAULT_
     result = run_transform(spark, raw.drop("hash"), f"{work}/current", ["customer_id"], run_time,
                            partition_key=["customer_id"], table_name=sql_table_name(DB_NAME, CUSTOMERS),
                            rebuild=True)
-    return spark.read.parquet(result.snapshot)
+    return ViewStore(spark, f"{work}/current").read()
 
 
 def batch_date_range(spark: SparkSession, tables_dir: str, date_range: str = DATE_RANGE) -> DataFrame:

@@ -21,6 +21,7 @@ from lakeloom.plans.config import table_specs, transform_entries
 from lakeloom.plans.extract import ExtractRun, batch_schema
 from lakeloom.plans.runlog import RunLog
 from lakeloom.plans.transform import parse_schema_json, run_transform
+from lakeloom.sinks import fs
 from lakeloom.sinks.catalog import sql_table_name
 from lakeloom.sources.lake import read_raw
 
@@ -67,7 +68,7 @@ def ingest_source(spark: SparkSession, configs: DataFrame, source_name: str, rea
             continue
         view_table = None
         entry = transforms.get(spec.table_name)
-        if entry and entry.get("record_key") and result.row_count >= 0:
+        if entry and entry.get("record_key") and fs.has_data_files(spark, run.table_dir):
             try:
                 schema = batch_schema(reader.read(spark, spec))
                 raw = read_raw(spark, run.table_dir, schema)

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.functions.keys import PARTITION_KEY, composite_key_expr
 from lakeloom.functions.stamps import format_stamp, stamp_column_name
@@ -135,7 +136,7 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
     snap = store.write(view, format_stamp(run_time), [transform_col], meta=snapshot_meta)
     table = None
     if table_name:
-        schema = spark.read.parquet(snap.path).schema
+        schema = T.StructType.fromJson(json.loads(snap.schema_json))
         register_table(spark, table_name, snap.path, schema, [transform_col])
         table = table_name
     return TransformResult(snap.path, history, table, snapshot_meta()["rejected_null_keys"], mode)

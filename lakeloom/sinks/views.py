@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakeloom.sinks import fs
 from lakeloom.sinks.raw import MAX_RECORDS_PER_FILE
@@ -31,6 +32,7 @@ class Snapshot:
     path: str
     covered_stamp: str | None
     row_count: int | None
+    schema_json: str | None = None
 
 
 class ViewStore:
@@ -55,11 +57,17 @@ class ViewStore:
             return None
         path = paths[-1]
         meta = json.loads(fs.read_text(self.spark, f"{path}/{MARKER}") or "{}")
-        return Snapshot(path, meta.get("covered_stamp"), meta.get("row_count"))
+        return Snapshot(path, meta.get("covered_stamp"), meta.get("row_count"), meta.get("schema"))
 
     def read(self) -> DataFrame | None:
+        """The newest committed snapshot (an empty one reads as zero rows)."""
         snap = self.latest()
-        return None if snap is None else self.spark.read.parquet(snap.path)
+        if snap is None:
+            return None
+        reader = self.spark.read
+        if snap.schema_json:
+            reader = reader.schema(T.StructType.fromJson(json.loads(snap.schema_json)))
+        return reader.parquet(snap.path)
 
     def write(self, df: DataFrame, run_stamp: str, partition_by: Sequence[str] = (),
               meta: dict | Callable[[], dict] | None = None) -> Snapshot:
@@ -73,8 +81,12 @@ class ViewStore:
         (df.write.mode("errorifexists").option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
          .partitionBy(*partition_by).parquet(path))
         info = meta() if callable(meta) else dict(meta or {})
+        # Partition columns come last when read back, so the stored schema does too.
+        fields = [f for f in df.schema.fields if f.name not in partition_by]
+        fields += [df.schema[c] for c in partition_by]
+        info["schema"] = T.StructType(fields).json()
         fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps(info))
-        return Snapshot(path, info.get("covered_stamp"), info.get("row_count"))
+        return Snapshot(path, info.get("covered_stamp"), info.get("row_count"), info["schema"])
 
 
 def write_history(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
