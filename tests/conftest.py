@@ -30,7 +30,7 @@ def spark():
         "spark.checkpoint.dir": ckpt,
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="lakeloom-test-wh-"),
         # Small-data tuning: write tasks sized for megabytes, no local checksum files.
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.hadoop.fs.file.impl.disable.cache": "true",
     })
