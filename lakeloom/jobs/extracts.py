@@ -20,7 +20,7 @@ from lakeloom.jobs import DEFAULT_RUN_TIME, SOURCE_NAME, Tables
 from lakeloom.operators.quality import quarantine_rules, split_clean
 from lakeloom.plans.backfill import backfill, chunks_frame
 from lakeloom.plans.config import table_specs
-from lakeloom.plans.extract import ExtractRun, raw_table_dir
+from lakeloom.plans.extract import ExtractRun, batch_schema, raw_table_dir
 from lakeloom.plans.ingest import ingest_source, outcomes_frame
 from lakeloom.plans.runlog import RunLog
 from lakeloom.session import new_work_dir
@@ -49,10 +49,16 @@ def new_extract(spark: SparkSession, tables_dir: str, table_name: str, run_time=
 
 
 def _run_and_read(run: ExtractRun) -> DataFrame:
+    """Run the extract and return its batch as stored in the raw zone.
+
+    Reading the lake back (rather than the source again) costs one Parquet
+    scan of the new batch folder, a partition filter away from the rest.
+    """
     result = run.run()
+    schema = batch_schema(run.reader.read(run.spark, run.spec))
     if result.row_count == 0:
-        return run.prepared(run.source_rows().limit(0))
-    return run.written()
+        return run.spark.createDataFrame([], schema)
+    return run.stored(schema)
 
 
 def extract_incremental(spark: SparkSession, tables_dir: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:

@@ -120,3 +120,44 @@ def test_volume_anomaly_flags_a_spike(spark):
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     flagged = [(r.seq, r.direction) for r in run_log_reports.runlog.volume_anomalies(log).collect()]
     assert flagged == [(30, "high")]
+
+
+def _expected_batch(spark, folder, table, source, column, mark_type, lwm_config, reingest=False, full=False):
+    """Brute force: marks read straight from the log, then filter, stamp and hash."""
+    rows = read_table(spark, folder, table)
+    log = read_table(spark, folder, "extract_log").where(F.col("source") == source).orderBy(F.col("seq").desc())
+    last = log.limit(1).collect()
+    lwm, hwm = (last[0].lwm_value, last[0].hwm_value) if last else (lwm_config, "-1")
+    if full:
+        picked = rows
+    elif reingest:
+        picked = rows.where(F.col(column).isNotNull())
+    else:
+        typ = rows.schema[column].dataType.simpleString()
+        cond = F.col(column) > F.lit(lwm).cast(typ)
+        if hwm != "-1":
+            cond = cond & (F.col(column) <= F.lit(hwm).cast(typ))
+        picked = rows.where(cond)
+    stamped = picked.withColumn("jdbc_extract_time", F.lit("2024-07-01_13-05-09"))
+    from lakeloom.functions.hashing import add_row_hash
+    return add_row_hash(stamped, rows.columns)
+
+
+def _same_rows(a, b):
+    assert a.columns == b.columns
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0
+
+
+def test_extract_jobs_land_exactly_the_interval(spark, sf001, odd):
+    for folder in (sf001, odd):
+        _same_rows(extracts.extract_incremental(spark, folder),
+                   _expected_batch(spark, folder, "purchases", "retail_core.public.purchases", "sale_id",
+                                   "LongType", "0"))
+        _same_rows(extracts.extract_incremental_by_time(spark, folder),
+                   _expected_batch(spark, folder, "customers", "retail_core.public.customers", "updated_at",
+                                   "TimestampType", "2023-12-31 00:00:00"))
+        _same_rows(extracts.extract_full(spark, folder),
+                   _expected_batch(spark, folder, "employees", "", "employee_id", "LongType", "0", full=True))
+        _same_rows(extracts.extract_reingest(spark, folder),
+                   _expected_batch(spark, folder, "accounts", "", "AccountID", "LongType", "0", reingest=True))
