@@ -35,8 +35,12 @@ def json_text_field(metadata: Column, field: str) -> Column:
 
 
 def log_time_expr(text: Column) -> Column:
-    """Run-log ``yyyy-MM-dd HH:mm:ss`` text as a timestamp without time zone."""
-    return F.try_to_timestamp(text, F.lit(LOG_TIME_PATTERN)).cast("timestamp_ntz")
+    """Run-log ``yyyy-MM-dd HH:mm:ss`` text as a timestamp without time zone.
+
+    Parsed straight to ``timestamp_ntz``, so the session time zone never
+    shifts it; unreadable text gives NULL.
+    """
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
 
 
 def csv_list_expr(text: Column) -> Column:

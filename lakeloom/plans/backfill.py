@@ -71,13 +71,13 @@ def backfill(spark: SparkSession, source: DataFrame, source_id: str, mark_column
         rows = source.where((c > F.lit(lo.strftime(TS_FORMAT)).cast(mark_type))
                             & (c <= F.lit(hi.strftime(TS_FORMAT)).cast(mark_type)))
         # Chunk end of each row: the smallest lo + k*step at or above its mark,
-        # in exact integer microseconds.
-        lo_us = int(lo.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+        # in exact integer microseconds and free of the session time zone.
         step_us = int(step.total_seconds()) * 1_000_000
-        d = F.unix_micros(c.cast("timestamp")) - F.lit(lo_us)
+        lo_lit = F.lit(lo.strftime(TS_FORMAT)).cast(mark_type)
+        d = F.timestamp_diff("MICROSECOND", lo_lit, c)
         rem = F.pmod(d, F.lit(step_us))
         k = ((d - rem) / F.lit(step_us)).cast("long") + F.when(rem > 0, F.lit(1)).otherwise(F.lit(0))
-        chunk_end = F.timestamp_micros(F.lit(lo_us) + k * F.lit(step_us)).cast("timestamp_ntz")
+        chunk_end = F.timestamp_add("MICROSECOND", k * F.lit(step_us), lo_lit)
         stamped = rows.withColumn(stamp_column, F.date_format(chunk_end, "yyyy-MM-dd_HH-mm-ss"))
         # Rebalance first so hashing and writing run in parallel, hot chunks split by AQE.
         batch = add_row_hash(stamped.hint("rebalance", stamp_column, *partition_columns), columns)

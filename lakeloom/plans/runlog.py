@@ -204,7 +204,7 @@ def stuck_runs(log: DataFrame, as_of: str | dt.datetime) -> DataFrame:
                .agg(F.max(log_time_expr(F.col("updated_at"))).alias("last_success")))
     stuck_since = log_time_expr(F.col("updated_at"))
     as_of_ts = F.lit(as_of_text).cast("timestamp_ntz")
-    hours = (F.unix_micros(as_of_ts.cast("timestamp")) - F.unix_micros(stuck_since.cast("timestamp"))) / F.lit(3.6e9)
+    hours = F.timestamp_diff("SECOND", stuck_since, as_of_ts) / F.lit(3600.0)
     return (last.join(success, "source", "left")
             .select("source", "seq", "lwm_value", "hwm_value", stuck_since.alias("stuck_since"),
                     "last_success", hours.cast("double").alias("hours_stuck")))
