@@ -93,7 +93,7 @@ def test_hot_keys_found_exactly(spark, sf001):
         assert abs(s - exact[k]) <= 0.1 * exact[k]
 
 
-def test_type_mapping_agrees_with_driver_map(spark, sf001):
+def test_type_mapping_agrees_with_python_map(spark, sf001):
     for r in source_reports.type_mapping(spark, sf001).join(
             read_table(spark, sf001, "source_catalog"),
             ["table_catalog", "table_schema", "table_name", "column_name"]).collect():
