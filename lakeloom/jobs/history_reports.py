@@ -51,6 +51,14 @@ def source_lake_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return audits.reconcile(t.customers, view, "customer_id", CUSTOMER_COLUMNS)
 
 
+def hash_change_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers new, changed or deleted at the source compared with the lake's
+    current view, by content hash: changes found without a watermark."""
+    t = Tables(spark, tables_dir)
+    view = audits.current_content(t.customer_batches, "customer_id", STAMP)
+    return audits.hash_changes(t.customers, view, "customer_id", CUSTOMER_COLUMNS)
+
+
 def late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer versions that landed after the watermark had passed them."""
     return audits.late_rows(Tables(spark, tables_dir).customer_batches, "customer_id", STAMP, "updated_at")

@@ -5,7 +5,8 @@
 * replayed batches - batches repeating an earlier batch's content;
 * deleted keys and reconciliation - lake keys the source no longer has, and
   content that differs between source and current view;
-* orphan references - foreign-key values pointing to no row.
+* orphan references - foreign-key values pointing to no row;
+* hash changes - keys new, changed or deleted at the source, by content hash.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.functions.hashing import row_hash_expr
 from lakeloom.operators.history import same_content
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.merge import latest_per_key
@@ -105,3 +107,19 @@ def orphans(child: DataFrame, row_id: str, column: str, parent: DataFrame, paren
 def current_content(batches: DataFrame, key: str, stamp: str) -> DataFrame:
     """Current view of raw batches without added columns: newest batch per key."""
     return latest_per_key(batches, [key], [stamp])
+
+
+def hash_changes(source: DataFrame, lake_view: DataFrame, key: str, content: Sequence[str]) -> DataFrame:
+    """Keys that are new, changed or deleted at the source, judged by content hash.
+
+    Each side is reduced to (key, hash) before the join, so only keys and
+    64-character hashes are shuffled, not whole rows, and a changed row is
+    found even when no watermark column moved.
+    """
+    s = source.where(F.col(key).isNotNull()).select(key, row_hash_expr(source, content).alias("h_source"))
+    v = lake_view.where(F.col(key).isNotNull()).select(key, row_hash_expr(lake_view, content).alias("h_lake"))
+    joined = s.join(v, key, "full_outer")
+    change = (F.when(F.col("h_lake").isNull(), F.lit("new"))
+              .when(F.col("h_source").isNull(), F.lit("deleted"))
+              .when(F.col("h_source") != F.col("h_lake"), F.lit("changed")))
+    return joined.select(key, change.alias("change"), "h_source", "h_lake").where(F.col("change").isNotNull())

@@ -161,3 +161,12 @@ def test_extract_jobs_land_exactly_the_interval(spark, sf001, odd):
                    _expected_batch(spark, folder, "employees", "", "employee_id", "LongType", "0", full=True))
         _same_rows(extracts.extract_reingest(spark, folder),
                    _expected_batch(spark, folder, "accounts", "", "AccountID", "LongType", "0", reingest=True))
+
+
+def test_hash_changes_agree_with_full_row_reconciliation(spark, sf001, odd):
+    mapping = {"missing_in_lake": "new", "missing_in_source": "deleted", "differs": "changed"}
+    for folder in (sf001, odd):
+        by_hash = {(r.customer_id, r.change) for r in history_reports.hash_change_capture(spark, folder).collect()}
+        by_rows = {(r.customer_id, mapping[r.status])
+                   for r in history_reports.source_lake_reconciliation(spark, folder).collect()}
+        assert by_hash == by_rows
