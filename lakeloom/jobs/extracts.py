@@ -27,6 +27,8 @@ from lakeloom.session import new_work_dir
 from lakeloom.sinks.raw import write_batch
 from lakeloom.sources.readers import FolderTableReader
 
+# Tables of one source ingested concurrently.
+PARALLEL_TABLES = 4
 # Start mark of the purchases backfill.
 BACKFILL_START = "2023-12-31 00:00:00"
 
@@ -82,13 +84,13 @@ def extract_reingest(spark: SparkSession, tables_dir: str, run_time=DEFAULT_RUN_
 
 
 def multi_table_ingest(spark: SparkSession, tables_dir: str, run_time=DEFAULT_RUN_TIME,
-                       extract_tables: str = "*") -> DataFrame:
+                       extract_tables: str = "*", max_parallel_tables: int = PARALLEL_TABLES) -> DataFrame:
     """Extract then transform every table of retail_core; one status row per table."""
     t = Tables(spark, tables_dir)
     work = new_work_dir(spark, "ingest")
     log = RunLog(spark, f"{work}/run_log", seed=t.extract_log)
     outcomes = ingest_source(spark, t.source_configs, SOURCE_NAME, FolderTableReader(tables_dir), work, log,
-                             run_time, extract_tables=extract_tables)
+                             run_time, extract_tables=extract_tables, max_parallel_tables=max_parallel_tables)
     return outcomes_frame(spark, outcomes)
 
 

@@ -13,7 +13,7 @@ from lakeloom.operators.merge import latest_per_key, precombine as precombine_ro
 from lakeloom.operators.watermarks import watermark_bounded, watermark_open
 from lakeloom.plans.extract import batch_schema
 from lakeloom.plans.transform import run_transform, transform_frame
-from lakeloom.session import new_work_dir
+from lakeloom.session import new_work_dir, unique_name
 from lakeloom.sinks.catalog import sql_table_name
 from lakeloom.sinks.views import ViewStore, write_history
 from lakeloom.sources.lake import apply_declared_schema, batch_date_range as date_range_filter, read_raw
@@ -71,7 +71,7 @@ def latest_purchase_per_customer(spark: SparkSession, tables_dir: str) -> DataFr
     purchases = Tables(spark, tables_dir).purchases.where(F.col("customer_id").isNotNull()).select(*cols)
 
     first = watermark_bounded(purchases, "updated_at", "TimestampType", FIRST_LWM, FIRST_HWM)
-    seen = Observation("first_increment")
+    seen = Observation(unique_name("first_increment"))
     first = first.observe(seen, F.max("updated_at").cast("string").alias("mark"))
     store.write(precombine_rows(first, ["customer_id"], ["sold_at", "sale_id"]), "increment-1")
     mark = seen.get.get("mark") or FIRST_LWM

@@ -28,6 +28,7 @@ from lakeloom.functions.keys import PARTITION_KEY, composite_key_expr
 from lakeloom.functions.stamps import format_stamp, stamp_column_name
 from lakeloom.operators.columns import lowercase_columns
 from lakeloom.operators.merge import all_not_null, latest_per_key, upsert
+from lakeloom.session import unique_name
 from lakeloom.sinks.catalog import register_table
 from lakeloom.sinks.views import ViewStore, write_history
 from lakeloom.sources.lake import apply_declared_schema, batch_date_range
@@ -112,7 +113,7 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
     if incremental:
         # Only batches the previous snapshot has not seen; a partition filter.
         raw = raw.where(F.col(extract_col) > F.lit(previous.covered_stamp))
-    metrics = Observation("transform_metrics")
+    metrics = Observation(unique_name("transform_metrics"))
     checked = raw.observe(metrics, F.count(F.when(~all_not_null(list(record_key)), 1)).alias("rejected"),
                           F.max(extract_col).alias("covered"))
     frame = transform_frame(checked, record_key, partition_key, run_time, source_type)

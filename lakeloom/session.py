@@ -64,3 +64,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     root = ensure_checkpoint_dir(spark)
     return f"{root}/lakeloom-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def unique_name(prefix: str) -> str:
+    """A name no other query of the session uses (observations, temp views)."""
+    safe = "".join(ch if ch.isalnum() else "_" for ch in prefix)
+    return f"{safe}_{uuid.uuid4().hex[:12]}"

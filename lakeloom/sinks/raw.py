@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakeloom.session import unique_name
+
 # Upper bound on rows per output file; keeps files of a hot partition splittable.
 MAX_RECORDS_PER_FILE = 5_000_000
 # Data-file copy of a partition column's exact value (see with_exact_copies).
@@ -69,7 +71,7 @@ def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
     if prepare is not None:
         df = prepare(df)
     partition_columns = [c for c in partition_columns if c in df.columns and c != stamp_column]
-    observation = Observation(f"batch_{stamp_column}_{stamp}".replace("-", "_"))
+    observation = Observation(unique_name(f"batch_{stamp_column}_{stamp}"))
     metrics: list[Column] = [F.count(F.lit(1)).alias("row_count")]
     if mark_column:
         metrics.append(F.max(F.col(mark_column)).cast("string").alias("max_mark"))

@@ -170,3 +170,9 @@ def test_hash_changes_agree_with_full_row_reconciliation(spark, sf001, odd):
         by_rows = {(r.customer_id, mapping[r.status])
                    for r in history_reports.source_lake_reconciliation(spark, folder).collect()}
         assert by_hash == by_rows
+
+
+def test_parallel_ingest_matches_sequential(spark, tiny):
+    seq = sorted(tuple(r) for r in extracts.multi_table_ingest(spark, tiny, max_parallel_tables=1).collect())
+    par = sorted(tuple(r) for r in extracts.multi_table_ingest(spark, tiny, max_parallel_tables=4).collect())
+    assert seq == par
