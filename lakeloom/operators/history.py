@@ -79,14 +79,20 @@ def as_of(batches: DataFrame, key: str, stamp: str, as_of_stamp: str) -> DataFra
 
 def snapshot_diff(batches: DataFrame, key: str, stamp: str, content: Sequence[str], t1: str, t2: str,
                   compare: str = "updated_at") -> DataFrame:
-    """Keys added or changed between the views as of ``t1`` and ``t2``."""
-    old = as_of(batches, key, stamp, t1).select(
-        key, F.struct(*[F.col(c) for c in content]).alias("old"))
-    new = as_of(batches, key, stamp, t2).select(
-        key, F.struct(*[F.col(c) for c in content]).alias("new"))
-    joined = new.join(old, key, "left")
+    """Keys added or changed between the views as of ``t1`` and ``t2``.
+
+    Both views come from one pass and one shuffle: per key, ``max_by`` picks
+    the row of the newest stamp at or before each cutoff (rows past a cutoff
+    have a NULL ordering value and are ignored).  The aggregate combines
+    partially on the map side, so a hot key adds no skew.
+    """
+    row = F.struct(*[F.col(c) for c in content])
+    s = F.col(stamp)
+    picked = (batches.where(F.col(key).isNotNull() & (s <= F.lit(t2)))
+              .groupBy(key)
+              .agg(F.max_by(row, F.when(s <= F.lit(t1), s)).alias("old"), F.max_by(row, s).alias("new")))
     same = same_content([F.col("new")[c] for c in content], [F.col("old")[c] for c in content])
     status = F.when(F.col("old").isNull(), F.lit("added")).when(~same, F.lit("changed"))
-    return (joined.select(key, status.alias("status"), F.col("old")[compare].alias(f"old_{compare}"),
+    return (picked.select(key, status.alias("status"), F.col("old")[compare].alias(f"old_{compare}"),
                           F.col("new")[compare].alias(f"new_{compare}"))
             .where(F.col("status").isNotNull()))
