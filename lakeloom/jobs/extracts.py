@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.hashing import add_row_hash
 from lakeloom.functions.stamps import parse_run_time
 from lakeloom.jobs import DEFAULT_RUN_TIME, SOURCE_NAME, Tables
-from lakeloom.operators.quality import quarantine_rules, split_clean
+from lakeloom.operators.quality import quarantine_rules, with_reasons
 from lakeloom.plans.backfill import backfill, chunks_frame
 from lakeloom.plans.config import table_specs
 from lakeloom.plans.extract import ExtractRun, batch_schema, raw_table_dir
@@ -115,7 +116,12 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, run_time=DEFAU
     spec = table_spec(spark, tables_dir, "public.purchases")
     purchases = Tables(spark, tables_dir).purchases
     partition = spec.extract_s3_partitions[0] if spec.extract_s3_partitions else "region"
-    clean, bad = split_clean(purchases, quarantine_rules("updated_at", partition, "attributes"))
+    # The rules (JSON parsing above all) run once; both outputs read the tagged
+    # rows, which Spark can recompute from the source if an executor is lost.
+    tagged = with_reasons(purchases, quarantine_rules("updated_at", partition, "attributes")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
+    bad = tagged.where(F.size("reasons") > 0)
     stamp = parse_run_time(run_time).strftime("%Y-%m-%d_%H-%M-%S")
     log = RunLog(spark, f"{work}/run_log")
     columns = list(clean.columns)
@@ -124,6 +130,7 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, run_time=DEFAU
                          prepare=lambda d: add_row_hash(d.withColumn("jdbc_extract_time", F.lit(stamp)), columns))
     quarantine_dir = f"{work}/quarantine/{spec.source}"
     bad.withColumn("jdbc_extract_time", F.lit(stamp)).write.mode("overwrite").parquet(quarantine_dir)
+    tagged.unpersist()
     quarantined = spark.read.parquet(quarantine_dir)
     log.log(spec.source, 1, None, None, spec.hwm_col_name, spec.hwm_column_type, "FE", successful=True,
             metadata={"row_count": landed.row_count, "quarantined": quarantined.count(), "batch": stamp},
