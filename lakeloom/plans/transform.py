@@ -122,7 +122,7 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
         # Materialise the (usually small) change set once: the observation
         # then sees every new row, and the upsert's size check reads it back.
         changes = changes.checkpoint(eager=True)
-        target = spark.read.parquet(previous.path).select(*changes.columns)
+        target = store.read().select(*changes.columns)
         view, mode = upsert(target, changes, keys), "refresh"
     else:
         view, mode = changes, "rebuild"
