@@ -16,7 +16,7 @@ from lakeloom.plans.config import table_specs
 from lakeloom.session import new_work_dir
 from lakeloom.sinks.views import ViewStore
 from lakeloom.sources.lake import read_raw
-from lakeloom.streaming.current_view import start_current_view
+from lakeloom.streaming.current_view import read_current_view, start_current_view
 from lakeloom.streaming.ingest import start_ingest
 from lakeloom.streaming.run_monitor import STATE_COLUMNS, start_monitor
 
@@ -49,7 +49,7 @@ def stream_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = table_stream(spark, tables_dir, "customer_batches")
     query = start_current_view(stream, f"{work}/view", f"{work}/checkpoint", ["customer_id"])
     query.awaitTermination()
-    view = ViewStore(spark, f"{work}/view").read()
+    view = read_current_view(spark, f"{work}/view", ["customer_id"])
     if view is None:
         columns = [c.lower() for c in stream.columns] + ["partition_key"]
         return spark.createDataFrame([], Tables(spark, tables_dir).customer_batches.schema).withColumn(
