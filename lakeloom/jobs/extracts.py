@@ -139,10 +139,10 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, run_time=DEFAU
 
 
 # Reference SQL (DuckDB dialect) of the quarantine reasons, used to test them.
-QUARANTINE_REASONS_SQL = """
+QUARANTINE_REASONS_SQL = r"""
 SELECT sale_id, 'null_watermark' AS reason FROM purchases WHERE updated_at IS NULL
 UNION ALL
-SELECT sale_id, 'blank_partition_value' FROM purchases WHERE region IS NULL OR trim(region) = ''
+SELECT sale_id, 'blank_partition_value' FROM purchases WHERE region IS NULL OR regexp_matches(region, '^\s*$')
 UNION ALL
 SELECT sale_id, 'bad_json' FROM purchases
 WHERE attributes IS NOT NULL

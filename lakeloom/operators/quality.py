@@ -27,7 +27,7 @@ def quarantine_rules(watermark: str, partition_column: str, json_column: str | N
     rules = [
         ("null_watermark", F.col(watermark).isNull()),
         ("blank_partition_value",
-         F.col(partition_column).isNull() | (F.trim(F.col(partition_column).cast("string")) == F.lit(""))),
+         F.col(partition_column).isNull() | F.col(partition_column).cast("string").rlike(r"^\s*$")),
     ]
     if json_column:
         rules.append(("bad_json", F.col(json_column).isNotNull() & ~is_json_object(F.col(json_column))))
