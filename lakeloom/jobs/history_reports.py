@@ -32,6 +32,12 @@ def changed_rows_between_batches(spark: SparkSession, tables_dir: str) -> DataFr
                                     CUSTOMER_COLUMNS)
 
 
+def batch_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw customers batch: versions that were inserts, updates or unchanged repeats."""
+    return history.change_summary(Tables(spark, tables_dir).customer_batches, "customer_id", STAMP,
+                                  CUSTOMER_COLUMNS)
+
+
 def snapshot_diff(spark: SparkSession, tables_dir: str, t1: str = DIFF_T1, t2: str = DIFF_T2) -> DataFrame:
     """Customers added or changed between the views at two run times."""
     return history.snapshot_diff(Tables(spark, tables_dir).customer_batches, "customer_id", STAMP,
@@ -127,6 +133,17 @@ SELECT customer_id, jdbc_extract_time,
 FROM versions
 """
 
+BATCH_CHANGE_SUMMARY_SQL = f"""
+WITH {_VERSIONS},
+kinds AS (
+  SELECT jdbc_extract_time,
+    CASE WHEN p_time IS NULL THEN 'insert' WHEN {_SAME_AS_PREVIOUS} THEN 'unchanged' ELSE 'update' END AS k
+  FROM versions)
+SELECT jdbc_extract_time, count(*) AS versions, count(*) FILTER (WHERE k = 'insert') AS inserts,
+  count(*) FILTER (WHERE k = 'update') AS updates, count(*) FILTER (WHERE k = 'unchanged') AS unchanged
+FROM kinds GROUP BY jdbc_extract_time
+"""
+
 VIEW_DIFF_SQL = f"""
 WITH o AS {_as_of(DIFF_T1)}, n AS {_as_of(DIFF_T2)}
 SELECT n.customer_id,

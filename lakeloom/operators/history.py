@@ -96,3 +96,14 @@ def snapshot_diff(batches: DataFrame, key: str, stamp: str, content: Sequence[st
     return (picked.select(key, status.alias("status"), F.col("old")[compare].alias(f"old_{compare}"),
                           F.col("new")[compare].alias(f"new_{compare}"))
             .where(F.col("status").isNotNull()))
+
+
+def change_summary(batches: DataFrame, key: str, stamp: str, content: Sequence[str]) -> DataFrame:
+    """Per batch: how many versions were inserts, updates and unchanged repeats."""
+    changes = classify_changes(batches, key, stamp, content)
+    kind = F.col("change_type")
+    return changes.groupBy(stamp).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count(F.when(kind == "insert", 1)).alias("inserts"),
+        F.count(F.when(kind == "update", 1)).alias("updates"),
+        F.count(F.when(kind == "unchanged", 1)).alias("unchanged"))

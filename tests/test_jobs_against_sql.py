@@ -34,6 +34,7 @@ CASES = [
     (hr.as_of_snapshot, hr.AS_OF_VIEW_SQL),
     (hr.changed_rows_between_batches, hr.VERSION_CHANGES_SQL),
     (hr.snapshot_diff, hr.VIEW_DIFF_SQL),
+    (hr.batch_change_summary, hr.BATCH_CHANGE_SUMMARY_SQL),
     (hr.deleted_keys_detection, hr.DELETED_KEYS_SQL),
     (hr.source_lake_reconciliation, hr.RECONCILIATION_SQL),
     (hr.late_row_audit, hr.LATE_VERSIONS_SQL),
