@@ -141,3 +141,19 @@ def test_batches_keep_partition_values_exactly(spark, lake):
     assert back == {1: "", 2: None, 3: "007", 4: " x"}
     folders = {r[0] for r in spark.read.parquet(run.table_dir).select("part").collect()}
     assert None in folders  # '' and NULL share the default folder; the data keeps them apart
+
+
+def test_run_log_compaction_keeps_every_answer(spark, lake):
+    root, log = lake
+    entries = [log.entry("db.t", i, str(i), None, "id", "LongType", "PE", i % 2 == 0, {"row_count": i},
+                         at=dt.datetime(2024, 1, 1, i)) for i in range(1, 6)]
+    for e in entries[:3]:
+        log.append([e])
+    before = sorted(tuple(r) for r in log.frame().collect())
+    assert log.compact() == 3
+    assert sorted(tuple(r) for r in log.frame().collect()) == before
+    assert log.compact() == 0
+    log.append(entries[3:])
+    assert log.latest("db.t").seq == 5
+    assert log.latest_success("db.t").seq == 4
+    assert log.frame().count() == 5
