@@ -15,6 +15,7 @@ from lakeloom.plans.extract import batch_schema
 from lakeloom.plans.transform import run_transform, transform_frame
 from lakeloom.session import new_work_dir, unique_name
 from lakeloom.sinks.catalog import sql_table_name
+from lakeloom.sinks.raw import compact_raw
 from lakeloom.sinks.views import ViewStore, write_history
 from lakeloom.sources.lake import apply_declared_schema, batch_date_range as date_range_filter, read_raw
 
@@ -94,6 +95,13 @@ def reingest_and_rebuild(spark: SparkSession, tables_dir: str, run_time=DEFAULT_
     return ViewStore(spark, f"{work}/current").read()
 
 
+def raw_zone_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers raw zone rewritten with few files per batch folder; its rows read back."""
+    out = f"{new_work_dir(spark, 'compact')}/raw/{DB_NAME}/{CUSTOMERS.replace('.', '/')}"
+    compact_raw(Tables(spark, tables_dir).customer_batches, out, STAMP)
+    return read_raw(spark, out)
+
+
 def batch_date_range(spark: SparkSession, tables_dir: str, date_range: str = DATE_RANGE) -> DataFrame:
     """Raw customers rows of the batches extracted within a date range."""
     return date_range_filter(Tables(spark, tables_dir).customer_batches, date_range, STAMP)
@@ -160,6 +168,8 @@ SELECT *, '2024-07-01_13-05-09' AS jdbc_extract_time, CAST(customer_id AS VARCHA
 FROM customers WHERE updated_at IS NOT NULL
 """
 
+COMPACTED_RAW_ZONE_SQL = "SELECT * FROM customer_batches"
+
 BATCHES_IN_DATE_RANGE_SQL = """
 SELECT * FROM customer_batches
 WHERE substr(jdbc_extract_time, 1, 10) BETWEEN '2024-03-01' AND '2024-03-31'

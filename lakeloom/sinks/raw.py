@@ -86,3 +86,18 @@ def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
          .partitionBy(*partition_columns).parquet(target))
     got = observation.get
     return BatchMetrics(int(got.get("row_count", 0)), got.get("max_mark"))
+
+
+def compact_raw(raw: DataFrame, out_dir: str, stamp_column: str, partition_columns: Sequence[str] = ()) -> None:
+    """Rewrite a raw zone into ``out_dir`` with few, well-sized files per folder.
+
+    ``raw`` is the zone as read by :func:`lakeloom.sources.lake.read_raw`.  The
+    rows are rebalanced by the partition folders (AQE sizes the tasks and
+    splits a hot folder), so each folder gets a handful of files instead of
+    one per micro-batch or per chunk.  The result is written to a new folder:
+    nothing is deleted, and switching readers to it is the caller's choice.
+    """
+    cols = [stamp_column, *[c for c in partition_columns if c in raw.columns and c != stamp_column]]
+    data = with_exact_copies(raw.hint("rebalance", *cols), cols[1:])
+    (data.write.mode("errorifexists").option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
+     .partitionBy(*cols).parquet(out_dir))

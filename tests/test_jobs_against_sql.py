@@ -28,6 +28,7 @@ CASES = [
     (vw.precombine, vw.PRECOMBINED_CUSTOMERS_SQL),
     (vw.upsert, vw.UPSERTED_CUSTOMERS_SQL),
     (vw.reingest_and_rebuild, vw.REBUILT_CUSTOMERS_VIEW_SQL),
+    (vw.raw_zone_compaction, vw.COMPACTED_RAW_ZONE_SQL),
     (vw.batch_date_range, vw.BATCHES_IN_DATE_RANGE_SQL),
     (vw.parquet_declared_scan, vw.DECLARED_CUSTOMERS_SCAN_SQL),
     (hr.scd2_history, hr.SCD2_HISTORY_SQL),

@@ -43,3 +43,20 @@ def test_refresh_reads_only_new_batch_folders(spark, tiny):
     raw = read_raw(spark, f"{root}/raw").where(F.col("jdbc_extract_time") > F.lit("2024-06-01"))
     plan = raw._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(jdbc_extract_time" in plan and "> 2024-06-01" in plan
+
+
+def test_compaction_keeps_rows_and_cuts_files(spark, tiny):
+    import glob
+
+    from lakeloom.sinks.raw import compact_raw
+
+    root = tempfile.mkdtemp(prefix="lakeloom-compact-")
+    batches = read_table(spark, tiny, "customer_batches")
+    # Many small files per batch folder, as a run of small micro-batches leaves behind.
+    batches.repartition(12).write.partitionBy("jdbc_extract_time").parquet(f"{root}/raw")
+    compact_raw(read_raw(spark, f"{root}/raw"), f"{root}/compact", "jdbc_extract_time")
+    before = len(glob.glob(f"{root}/raw/*/*.parquet"))
+    after = len(glob.glob(f"{root}/compact/*/*.parquet"))
+    assert after < before
+    back = read_raw(spark, f"{root}/compact").select(*batches.columns)
+    assert back.count() == batches.count() and back.exceptAll(batches).count() == 0
