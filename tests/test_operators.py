@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeloom.functions.hashing import row_hash_expr
 from lakeloom.functions.keys import composite_key_expr
