@@ -24,7 +24,7 @@ from lakeloom.functions.hashing import add_row_hash
 from lakeloom.functions.stamps import format_stamp, parse_run_time
 from lakeloom.plans.runlog import RunLog
 from lakeloom.session import unique_name
-from lakeloom.sinks.raw import MAX_RECORDS_PER_FILE, with_exact_copies
+from lakeloom.sinks.raw import MAX_RECORDS_PER_FILE, rebalanced, with_exact_copies
 
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -81,7 +81,7 @@ def backfill(spark: SparkSession, source: DataFrame, source_id: str, mark_column
         chunk_end = F.timestamp_add("MICROSECOND", k * F.lit(step_us), lo_lit)
         stamped = rows.withColumn(stamp_column, F.date_format(chunk_end, "yyyy-MM-dd_HH-mm-ss"))
         # Rebalance first so hashing and writing run in parallel, hot chunks split by AQE.
-        batch = add_row_hash(stamped.hint("rebalance", stamp_column, *partition_columns), columns)
+        batch = add_row_hash(rebalanced(stamped, [stamp_column, *partition_columns], salt_buckets=1), columns)
         obs = Observation(unique_name(f"backfill_{seq}"))
         metrics = [F.count(F.when(F.col(stamp_column) == F.lit(format_stamp(end)), 1)).alias(f"c{i}")
                    for i, (_, end) in enumerate(group)]

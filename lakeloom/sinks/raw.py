@@ -25,6 +25,9 @@ from lakeloom.session import unique_name
 
 # Upper bound on rows per output file; keeps files of a hot partition splittable.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Write tasks per partition folder: each folder gets at most this many files
+# from one write, while a folder holding most rows still spreads over tasks.
+SALT_BUCKETS = 8
 # Data-file copy of a partition column's exact value (see with_exact_copies).
 EXACT_PREFIX = "__src_"
 
@@ -50,6 +53,25 @@ class BatchMetrics:
     max_mark: str | None
 
 
+def rebalanced(df: DataFrame, columns: Sequence[str], salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Rebalance by ``columns`` plus a deterministic salt.
+
+    The salt (a hash of the whole row, so a retried task routes every row the
+    same way) spreads one folder's rows over up to ``salt_buckets`` tasks;
+    AQE then coalesces small pieces and splits large ones.  Without columns
+    the rows are simply rebalanced by size.  Writes that already span many
+    folders (several batches at once) pass ``salt_buckets=1``: their folders
+    spread the work, and a salt would only multiply the files.
+    """
+    cols = [c for c in columns if c in df.columns]
+    if not cols:
+        return df.hint("rebalance")
+    if salt_buckets <= 1:
+        return df.hint("rebalance", *cols)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salt_buckets))
+    return df.withColumn("__salt", salt).hint("rebalance", *cols, "__salt").drop("__salt")
+
+
 def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
                 partition_columns: Sequence[str] = (), replace_table: bool = False,
                 mark_column: str | None = None, rebalance: bool = True,
@@ -66,8 +88,7 @@ def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
     """
     table_dir = table_dir.rstrip("/")
     if rebalance:
-        cols = [c for c in partition_columns if c in df.columns]
-        df = df.hint("rebalance", *cols)
+        df = rebalanced(df, partition_columns)
     if prepare is not None:
         df = prepare(df)
     partition_columns = [c for c in partition_columns if c in df.columns and c != stamp_column]
@@ -98,6 +119,6 @@ def compact_raw(raw: DataFrame, out_dir: str, stamp_column: str, partition_colum
     nothing is deleted, and switching readers to it is the caller's choice.
     """
     cols = [stamp_column, *[c for c in partition_columns if c in raw.columns and c != stamp_column]]
-    data = with_exact_copies(raw.hint("rebalance", *cols), cols[1:])
+    data = with_exact_copies(rebalanced(raw, cols, salt_buckets=1), cols[1:])
     (data.write.mode("errorifexists").option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
      .partitionBy(*cols).parquet(out_dir))
