@@ -114,3 +114,12 @@ def test_run_request_parsing():
     assert parse_request("*") is None
     assert parse_request("public.a, public.b ,public.a") == ["public.a", "public.b"]
     assert parse_request(["public.a,public.c", "public.b"]) == ["public.a", "public.c", "public.b"]
+
+
+def test_command_line_lists_every_job():
+    from lakeloom.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert {"extract_incremental", "transform_current_view", "stream_current_view", "stuck_runs_report"} <= set(jobs)
+    assert "table_spec" not in jobs
+    assert main(["--list"]) == 0

@@ -97,3 +97,17 @@ def test_run_monitor_keeps_greatest_seq(spark, tiny):
     expected = latest_state(log).select(*STATE_COLUMNS)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_replayed_micro_batch_lands_once(spark, tiny):
+    from lakeloom.streaming.ingest import land_batches
+
+    source = read_table(spark, tiny, "purchases")
+    raw = tempfile.mkdtemp(prefix="lakeloom-replay-") + "/raw"
+    first = land_batches(raw, ["region"], clock=lambda: dt.datetime(2024, 7, 1, 0, 0, 0))
+    replay = land_batches(raw, ["region"], clock=lambda: dt.datetime(2024, 7, 1, 5, 0, 0))
+    first(source, 7)
+    replay(source, 7)  # Spark re-runs an uncommitted micro-batch with the same id
+    landed = read_raw(spark, raw)
+    assert landed.count() == source.count()
+    assert [r[0] for r in landed.select("jdbc_extract_time").distinct().collect()] == ["2024-07-01_00-00-00"]
