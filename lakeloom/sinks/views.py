@@ -52,12 +52,13 @@ class ViewStore:
                 if fs.exists(self.spark, f"{self.snapshots_dir}/{n}/_SUCCESS")]
 
     def latest(self) -> Snapshot | None:
-        paths = self.committed()
-        if not paths:
-            return None
-        path = paths[-1]
-        meta = json.loads(fs.read_text(self.spark, f"{path}/{MARKER}") or "{}")
-        return Snapshot(path, meta.get("covered_stamp"), meta.get("row_count"), meta.get("schema"))
+        """The newest committed snapshot, checking from the newest name down."""
+        for name in reversed(fs.list_dirs(self.spark, self.snapshots_dir)):
+            path = f"{self.snapshots_dir}/{name}"
+            if fs.exists(self.spark, f"{path}/_SUCCESS"):
+                meta = json.loads(fs.read_text(self.spark, f"{path}/{MARKER}") or "{}")
+                return Snapshot(path, meta.get("covered_stamp"), meta.get("row_count"), meta.get("schema"))
+        return None
 
     def read(self) -> DataFrame | None:
         """The newest committed snapshot (an empty one reads as zero rows)."""
