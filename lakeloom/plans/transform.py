@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeloom.functions.hashing import HASH_COLUMN
 from lakeloom.functions.keys import PARTITION_KEY, composite_key_expr
 from lakeloom.functions.stamps import format_stamp, stamp_column_name
 from lakeloom.operators.columns import lowercase_columns
@@ -97,8 +98,9 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
     transform_col = stamp_column_name(source_type, "transform")
     raw = batch_date_range(raw, date_range, extract_col)
     if declared_schema:
-        keep = tuple(c for c in raw.columns if c not in declared_schema)
-        raw = apply_declared_schema(raw, declared_schema, db_engine, keep=keep)
+        # A declared schema narrows the read: undeclared data columns are
+        # dropped; the batch stamp and the content hash are kept.
+        raw = apply_declared_schema(raw, declared_schema, db_engine, keep=(extract_col, HASH_COLUMN))
     keys = [k.lower() for k in record_key]
     store = ViewStore(spark, view_root)
     previous = None if rebuild else store.latest()

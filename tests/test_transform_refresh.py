@@ -60,3 +60,14 @@ def test_compaction_keeps_rows_and_cuts_files(spark, tiny):
     assert after < before
     back = read_raw(spark, f"{root}/compact").select(*batches.columns)
     assert back.count() == batches.count() and back.exceptAll(batches).count() == 0
+
+
+def test_declared_schema_narrows_the_view(spark, tiny):
+    root = tempfile.mkdtemp(prefix="lakeloom-declared-")
+    read_table(spark, tiny, "customer_batches").write.partitionBy("jdbc_extract_time").parquet(f"{root}/raw")
+    run_transform(spark, read_raw(spark, f"{root}/raw"), f"{root}/view", ["customer_id"], "2024-07-01 00:00:00",
+                  declared_schema={"customer_id": "bigint", "credit_limit": "double precision"})
+    view = ViewStore(spark, f"{root}/view").read()
+    assert view.columns == ["customer_id", "credit_limit", "jdbc_extract_time", "partition_key",
+                            "jdbc_transform_time"]
+    assert dict(view.dtypes)["credit_limit"] == "double"
