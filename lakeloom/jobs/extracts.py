@@ -22,6 +22,7 @@ from lakeloom.operators.quality import quarantine_rules, with_reasons
 from lakeloom.plans.backfill import backfill, chunks_frame
 from lakeloom.plans.config import table_specs
 from lakeloom.plans.extract import ExtractRun, batch_schema, raw_table_dir
+from lakeloom.plans.freshness import freshness
 from lakeloom.plans.ingest import ingest_source, outcomes_frame
 from lakeloom.plans.runlog import RunLog
 from lakeloom.session import new_work_dir
@@ -95,6 +96,16 @@ def multi_table_ingest(spark: SparkSession, tables_dir: str, run_time=DEFAULT_RU
     return outcomes_frame(spark, outcomes)
 
 
+def view_freshness_report(spark: SparkSession, tables_dir: str, run_time=DEFAULT_RUN_TIME) -> DataFrame:
+    """Ingest retail_core into a fresh lake, then report how far each view trails its raw zone."""
+    t = Tables(spark, tables_dir)
+    work = new_work_dir(spark, "freshness")
+    log = RunLog(spark, f"{work}/run_log", seed=t.extract_log)
+    ingest_source(spark, t.source_configs, SOURCE_NAME, FolderTableReader(tables_dir), work, log, run_time,
+                  max_parallel_tables=PARALLEL_TABLES)
+    return freshness(spark, work, table_specs(t.source_configs, SOURCE_NAME), log)
+
+
 def backfill_by_day(spark: SparkSession, tables_dir: str, start_mark: str = BACKFILL_START) -> DataFrame:
     """Purchases history in daily updated_at chunks, each chunk a logged run."""
     work = new_work_dir(spark, "backfill")

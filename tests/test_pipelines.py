@@ -176,3 +176,14 @@ def test_parallel_ingest_matches_sequential(spark, tiny):
     seq = sorted(tuple(r) for r in extracts.multi_table_ingest(spark, tiny, max_parallel_tables=1).collect())
     par = sorted(tuple(r) for r in extracts.multi_table_ingest(spark, tiny, max_parallel_tables=4).collect())
     assert seq == par
+
+
+def test_view_freshness_after_ingest(spark, sf001):
+    rows = {r.table_name: r for r in extracts.view_freshness_report(spark, sf001).collect()}
+    assert set(rows) == {"public.accounts", "public.customers", "public.employees", "public.purchases"}
+    for name in ("public.accounts", "public.employees", "public.purchases"):
+        r = rows[name]
+        assert r.newest_batch == "2024-07-01_13-05-09" == r.view_covers and not r.stale and r.lag_hours == 0.0
+    # The customers transform entry only admits March 2024 batches, so its view covers none of this run.
+    assert rows["public.customers"].stale and rows["public.customers"].view_covers is None
+    assert all(r.last_success == "2024-07-01 13:05:09" for r in rows.values())
