@@ -40,34 +40,54 @@ def late_rows(batches: DataFrame, key: str, stamp: str, mark: str) -> DataFrame:
 
 
 def duplicate_rows(batches: DataFrame, report: Sequence[str]) -> DataFrame:
-    """Groups of identical rows (all columns, NULL equal) occurring more than once."""
-    counted = batches.groupBy(*batches.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of identical rows (all columns, NULL equal) occurring more than once.
+
+    Identical rows share the ``report`` columns (key and stamp), so those
+    pairs that occur more than once are found first, shuffling two columns
+    with map-side combining; only rows of such pairs are then grouped by every
+    column.  The raw zone is never shuffled whole.
+    """
+    repeated = (batches.groupBy(*report).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
+                .drop("__n"))
+    candidates = batches.join(bounded_broadcast(repeated), list(report), "left_semi")
+    counted = candidates.groupBy(*batches.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(*report, "copies")
 
 
 def replayed_batches(batches: DataFrame, stamp: str) -> DataFrame:
     """Pairs (A, B): batch A's distinct rows equal batch B's, B earlier.
 
-    Each batch's distinct-row set gets a fingerprint (row count plus a sum
-    of 64-bit row hashes); only batches with equal fingerprints are compared,
-    and each candidate pair is then verified exactly row by row, so a hash
-    collision can cost time but never a wrong answer.
+    Each batch's distinct-row set gets a fingerprint (number of distinct row
+    hashes plus their sum), computed from (stamp, 64-bit row hash) pairs so
+    whole rows are not shuffled.  Only batches with equal fingerprints are
+    compared, and each candidate pair is verified exactly, row by row, on the
+    candidate batches alone: a hash collision can cost time, never a wrong
+    answer.
     """
     content = [c for c in batches.columns if c != stamp]
-    rows = batches.dropDuplicates(batches.columns)
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in content]).cast("decimal(38,0)")
-    prints = rows.groupBy(stamp).agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("fp"))
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in content])
+    hashes = batches.select(stamp, row_hash.alias("__h")).distinct()
+    prints = hashes.groupBy(stamp).agg(F.count(F.lit(1)).alias("n"),
+                                       F.sum(F.col("__h").cast("decimal(38,0)")).alias("fp"))
     a = prints.select(F.col(stamp).alias("a"), "n", "fp")
     b = prints.select(F.col(stamp).alias("b"), "n", "fp")
     candidates = a.join(b, ["n", "fp"]).where(F.col("b") < F.col("a")).select("a", "b", "n")
+    involved = candidates.select(F.col("a").alias(stamp)).union(candidates.select(F.col("b").alias(stamp)))
+    rows = batches.join(bounded_broadcast(involved.distinct()), stamp, "left_semi").dropDuplicates()
     # Exact check: a candidate fails when some row of A has no equal row in B.
     a_rows = rows.join(bounded_broadcast(candidates.select("a", "b")), rows[stamp] == F.col("a"))
     b_rows = rows.select(F.col(stamp).alias("__b"), *[F.col(f"`{c}`").alias(f"__r_{c}") for c in content])
     cond = [F.col("b") == F.col("__b")] + [F.col(f"`{c}`").eqNullSafe(F.col(f"__r_{c}")) for c in content]
     missing = a_rows.join(b_rows, cond, "left_anti").select("a", "b").distinct()
-    confirmed = candidates.join(missing, ["a", "b"], "left_anti")
+    # Sizes of the exact distinct-row sets: A within B and |A| == |B| means A == B.
+    sizes = rows.groupBy(stamp).agg(F.count(F.lit(1)).alias("size"))
+    size_a = sizes.select(F.col(stamp).alias("a"), F.col("size").alias("size_a"))
+    size_b = sizes.select(F.col(stamp).alias("b"), F.col("size").alias("size_b"))
+    confirmed = (candidates.join(missing, ["a", "b"], "left_anti")
+                 .join(bounded_broadcast(size_a), "a").join(bounded_broadcast(size_b), "b")
+                 .where(F.col("size_a") == F.col("size_b")))
     return confirmed.select(F.col("a").alias(stamp), F.col("b").alias("replay_of"),
-                            F.col("n").cast("bigint").alias("row_count"))
+                            F.col("size_a").cast("bigint").alias("row_count"))
 
 
 def deleted_keys(lake: DataFrame, source: DataFrame, key: str, stamp: str) -> DataFrame:
