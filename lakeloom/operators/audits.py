@@ -29,7 +29,7 @@ def late_rows(batches: DataFrame, key: str, stamp: str, mark: str) -> DataFrame:
     into a running "prior mark" over batches, and joined back; the raw rows
     are never sorted globally.
     """
-    versions = batches.where(F.col(key).isNotNull()).dropDuplicates([key, stamp])
+    versions = batches.select(key, stamp, mark).where(F.col(key).isNotNull()).dropDuplicates([key, stamp])
     per_batch = batches.groupBy(stamp).agg(F.max(mark).alias("__batch_max"))
     w = Window.orderBy(stamp).rowsBetween(Window.unboundedPreceding, -1)
     prior = per_batch.select(stamp, F.max("__batch_max").over(w).alias("prior_mark"))
