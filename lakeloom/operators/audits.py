@@ -32,7 +32,8 @@ def late_rows(batches: DataFrame, key: str, stamp: str, mark: str) -> DataFrame:
     versions = batches.select(key, stamp, mark).where(F.col(key).isNotNull()).dropDuplicates([key, stamp])
     per_batch = batches.groupBy(stamp).agg(F.max(mark).alias("__batch_max"))
     w = Window.orderBy(stamp).rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_batch.select(stamp, F.max("__batch_max").over(w).alias("prior_mark"))
+    # One small row per batch, materialised once for the size check and the join.
+    prior = per_batch.select(stamp, F.max("__batch_max").over(w).alias("prior_mark")).checkpoint(eager=True)
     joined = versions.join(bounded_broadcast(prior), stamp, "inner")
     return (joined.where(F.col(mark).isNotNull() & F.col("prior_mark").isNotNull()
                          & (F.col(mark) <= F.col("prior_mark")))
@@ -47,8 +48,9 @@ def duplicate_rows(batches: DataFrame, report: Sequence[str]) -> DataFrame:
     with map-side combining; only rows of such pairs are then grouped by every
     column.  The raw zone is never shuffled whole.
     """
+    # Materialised once: the size check and the join then both read the result.
     repeated = (batches.groupBy(*report).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-                .drop("__n"))
+                .drop("__n")).checkpoint(eager=True)
     candidates = batches.join(bounded_broadcast(repeated), list(report), "left_semi")
     counted = candidates.groupBy(*batches.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(*report, "copies")
@@ -71,9 +73,13 @@ def replayed_batches(batches: DataFrame, stamp: str) -> DataFrame:
                                        F.sum(F.col("__h").cast("decimal(38,0)")).alias("fp"))
     a = prints.select(F.col(stamp).alias("a"), "n", "fp")
     b = prints.select(F.col(stamp).alias("b"), "n", "fp")
-    candidates = a.join(b, ["n", "fp"]).where(F.col("b") < F.col("a")).select("a", "b", "n")
+    # Candidates and the candidate batches' rows are materialised once each:
+    # size checks, the exact comparison and the set sizes all read them.
+    candidates = (a.join(b, ["n", "fp"]).where(F.col("b") < F.col("a")).select("a", "b", "n")
+                  .checkpoint(eager=True))
     involved = candidates.select(F.col("a").alias(stamp)).union(candidates.select(F.col("b").alias(stamp)))
-    rows = batches.join(bounded_broadcast(involved.distinct()), stamp, "left_semi").dropDuplicates()
+    rows = (batches.join(bounded_broadcast(involved.distinct()), stamp, "left_semi").dropDuplicates()
+            .checkpoint(eager=True))
     # Exact check: a candidate fails when some row of A has no equal row in B.
     a_rows = rows.join(bounded_broadcast(candidates.select("a", "b")), rows[stamp] == F.col("a"))
     b_rows = rows.select(F.col(stamp).alias("__b"), *[F.col(f"`{c}`").alias(f"__r_{c}") for c in content])
@@ -118,8 +124,9 @@ def orphans(child: DataFrame, row_id: str, column: str, parent: DataFrame, paren
     """
     refs = child.select(F.col(row_id).alias("row_id"), F.col(column).alias("missing_id")).where(
         F.col("missing_id").isNotNull())
-    keys = parent.select(F.col(parent_key).alias("missing_id")).where(F.col("missing_id").isNotNull()).distinct()
-    missing = refs.join(bounded_broadcast(keys), "missing_id", "left_anti")
+    parent_keys = parent.select(F.col(parent_key).alias("missing_id")).where(F.col("missing_id").isNotNull())
+    keys = parent_keys.distinct()
+    missing = refs.join(bounded_broadcast(keys, proof=parent_keys), "missing_id", "left_anti")
     return missing.select(F.lit(table_name).alias("table_name"), F.col("row_id").cast("bigint"),
                           F.lit(column).alias("column_name"), F.col("missing_id").cast("bigint"))
 

@@ -18,6 +18,12 @@ def rows_at_most(df: DataFrame, bound: int) -> bool:
     return df.limit(bound + 1).count() <= bound
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if rows_at_most(df, max_rows) else df
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                      proof: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    ``proof`` is a cheaper frame with at least as many rows as ``df`` (the
+    table an aggregate ``df`` is computed from, say): counting it, with an
+    early-stopping limit, bounds ``df`` without computing ``df`` twice.
+    """
+    return F.broadcast(df) if rows_at_most(proof if proof is not None else df, max_rows) else df
