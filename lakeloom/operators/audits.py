@@ -20,6 +20,7 @@ from lakeloom.functions.hashing import row_hash_expr
 from lakeloom.operators.history import same_content
 from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.merge import latest_per_key
+from lakeloom.session import ensure_checkpoint_dir
 
 
 def late_rows(batches: DataFrame, key: str, stamp: str, mark: str) -> DataFrame:
@@ -29,6 +30,7 @@ def late_rows(batches: DataFrame, key: str, stamp: str, mark: str) -> DataFrame:
     into a running "prior mark" over batches, and joined back; the raw rows
     are never sorted globally.
     """
+    ensure_checkpoint_dir(batches.sparkSession)
     versions = batches.select(key, stamp, mark).where(F.col(key).isNotNull()).dropDuplicates([key, stamp])
     per_batch = batches.groupBy(stamp).agg(F.max(mark).alias("__batch_max"))
     w = Window.orderBy(stamp).rowsBetween(Window.unboundedPreceding, -1)
@@ -48,6 +50,7 @@ def duplicate_rows(batches: DataFrame, report: Sequence[str]) -> DataFrame:
     with map-side combining; only rows of such pairs are then grouped by every
     column.  The raw zone is never shuffled whole.
     """
+    ensure_checkpoint_dir(batches.sparkSession)
     # Materialised once: the size check and the join then both read the result.
     repeated = (batches.groupBy(*report).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
                 .drop("__n")).checkpoint(eager=True)
@@ -66,6 +69,7 @@ def replayed_batches(batches: DataFrame, stamp: str) -> DataFrame:
     candidate batches alone: a hash collision can cost time, never a wrong
     answer.
     """
+    ensure_checkpoint_dir(batches.sparkSession)
     content = [c for c in batches.columns if c != stamp]
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in content])
     hashes = batches.select(stamp, row_hash.alias("__h")).distinct()

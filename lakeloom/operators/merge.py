@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.session import ensure_checkpoint_dir
+
 ACTION = "action"
 # Change sets with at most this many keys are broadcast to every task.
 DEFAULT_BROADCAST_MAX_KEYS = 2_000_000
@@ -89,7 +91,10 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], with_acti
     missing = set(columns) ^ set(changes.columns)
     if missing:
         raise ValueError(f"target and changes differ in columns: {sorted(missing)}")
-    changes = changes.select(*columns)
+    # The change set is read by the size check and by the merge: materialise
+    # it once (reliable checkpoint, usually small) rather than derive it twice.
+    ensure_checkpoint_dir(changes.sparkSession)
+    changes = changes.select(*columns).checkpoint(eager=True)
     small = _key_count_at_most(changes, keys, broadcast_max_keys)
     if plan is not None:
         plan.append(UpsertPlan(broadcast=small))

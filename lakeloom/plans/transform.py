@@ -121,8 +121,8 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
     frame = transform_frame(checked, record_key, partition_key, run_time, source_type)
     changes = latest_per_key(frame, keys, [extract_col])
     if incremental:
-        # Materialise the (usually small) change set once: the observation
-        # then sees every new row, and the upsert's size check reads it back.
+        # Materialise the change set here, so the observation sees every new
+        # row exactly once before the upsert reads it.
         changes = changes.checkpoint(eager=True)
         target = store.read().select(*changes.columns)
         view, mode = upsert(target, changes, keys), "refresh"
