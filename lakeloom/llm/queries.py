@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import packing, piece_codec, quality_rules
+from lakeloom.llm import line_templates, packing, piece_codec, quality_rules, secret_scan, toxicity, vector_search
 from lakeloom.llm.tables import read_table, stored
 
 
@@ -42,3 +42,43 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.drop("text").select(
         "*", (~quality_rules.passes("length_and_repetition")).alias("base_failed"),
         quality_rules.passes("full").alias("kept"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts, a digest of the known forms, all spans."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan(documents, secret_scan.train(documents)).drop("text")
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), count("random"),
+                        F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model trained on labelled documents outside the held-out fifth."""
+    labels = labels.where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    return toxicity.train(stored(toxicity.labelled_sample(documents, labels), "labelled"))
+
+
+def _held_out():
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the labels is held out."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(documents, toxicity_model(documents, read_table(spark, tables_dir, "labels")))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector among all others."""
+    vectors = stored(vector_search.scaled(read_table(spark, tables_dir, "embeddings")), "vectors")
+    return vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the lines whose template recurs across documents."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_templates.drop_templates(documents)
