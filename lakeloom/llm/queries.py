@@ -12,7 +12,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.llm import line_templates, packing, piece_codec, quality_rules, secret_scan, toxicity, vector_search
+from lakeloom.llm import (
+    line_templates,
+    packing,
+    piece_codec,
+    quality_rules,
+    repeated_words,
+    secret_scan,
+    toxicity,
+    vector_search,
+)
 from lakeloom.llm.tables import read_table, stored
 
 
@@ -82,3 +91,9 @@ def boilerplate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the lines whose template recurs across documents."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return line_templates.drop_templates(documents)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 20 words or more that stand earlier in the corpus."""
+    rows = repeated_words.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
