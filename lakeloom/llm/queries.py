@@ -19,6 +19,7 @@ from lakeloom.llm import (
     quality_rules,
     repeated_words,
     secret_scan,
+    shingle_join,
     toxicity,
     vector_search,
 )
@@ -97,3 +98,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of 20 words or more that stand earlier in the corpus."""
     rows = repeated_words.remove_repeats(read_table(spark, tables_dir, "documents"))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"))
