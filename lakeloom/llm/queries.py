@@ -17,6 +17,7 @@ from lakeloom.llm import (
     packing,
     piece_codec,
     quality_rules,
+    repeated_bytes,
     repeated_words,
     secret_scan,
     shingle_join,
@@ -26,13 +27,13 @@ from lakeloom.llm import (
 from lakeloom.llm.tables import read_table, stored
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document and the text they decode to, as digests."""
-    model = _tokenizer_file("piece_bpe_32k.model")
+    model = tokenizer_file("piece_bpe_32k.model")
     encoded = piece_codec.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return piece_codec.decode(encoded.drop("text"), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -42,7 +43,7 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents tokenized and packed into sequences of 4096 tokens."""
-    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+    pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"))
 
 
@@ -103,3 +104,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 on three-word shingles."""
     return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without strings of 400 bytes or more that also stand elsewhere."""
+    rows = repeated_bytes.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

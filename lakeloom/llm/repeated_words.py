@@ -125,7 +125,7 @@ def remove_repeats(df: DataFrame, window: int = 20) -> DataFrame:
     """
     df = df.select(F.col("doc_id").cast("long").alias("doc"), "text")
     known = df.where("doc IS NOT NULL")
-    tied = stored(by_doc(repeated_places(known, lambda b: _tied_windows(b, window), keep_first=False)), "tied")
+    tied = stored(by_doc(repeated_places(known, lambda b: _tied_windows(b, window))), "tied")
     repeated = repeated_places(known.join(tied, "doc"), lambda b: _compared_windows(b, window), keep_first=True)
     removed = stored(by_doc(repeated), "removed")
 

@@ -20,23 +20,32 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.wordtable import slices
 
-SENT = "bucket int, names binary, docs binary, starts binary, ends binary"
-_TYPES = {"names": np.uint64, "docs": np.int64, "starts": np.int32, "ends": np.int32}
-# In place of an end: the sender knows already that this name repeats.
-KNOWN = -1
+SENT = "bucket int, names binary, variants binary, docs binary, starts binary, ends binary"
+_TYPES = {"names": np.uint64, "variants": np.uint64, "docs": np.int64, "starts": np.int32, "ends": np.int32}
+# Added to the end of a range whose variant repeats.
+WHOLE = 1 << 30
 
 
 @dataclass
 class Places:
-    """Named ranges ``[start, end)`` of texts, in order; a name of 0 needs no answer but counts as repeated."""
+    """Named ranges ``[start, end)`` of texts.
+
+    A name of 0 needs no answer but counts as repeated.  ``variants`` tell
+    places of one name apart, where a name stands for a part of the range only.
+    """
 
     names: np.ndarray
     docs: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    variants: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.variants is None:
+            self.variants = np.zeros(len(self.names), np.uint64)
 
     def __getitem__(self, chosen) -> Places:
-        return Places(self.names[chosen], self.docs[chosen], self.starts[chosen], self.ends[chosen])
+        return Places(*(x[chosen] for x in (self.names, self.docs, self.starts, self.ends, self.variants)))
 
 
 def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -47,33 +56,40 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _judge(places: Places, keep_first: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Which places repeat, and which is the first of its name."""
+def _judge(places: Places, keep_first: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which places repeat, which is the first of its name and variant, and which names have several variants."""
     n = len(places.names)
-    order = np.lexsort((places.starts, places.docs, places.names))
-    names = places.names[order]
-    new = np.ones(n, bool)
-    new[1:] = names[1:] != names[:-1]
+    repeated, first, mixed = np.zeros((3, n), bool)
+    if not n:
+        return repeated, first, mixed
+    order = np.lexsort((places.starts, places.docs, places.variants, places.names))
+    names, variants = places.names[order], places.variants[order]
+    new_name = np.append(True, names[1:] != names[:-1])
+    new = new_name | np.append(True, variants[1:] != variants[:-1])
     head = np.flatnonzero(new)
     group = np.cumsum(new) - 1
-    repeated, first = np.zeros(n, bool), np.zeros(n, bool)
-    if n:
-        if keep_first:
-            lead = order[head][group]
-            repeated[order] = (places.docs[order] != places.docs[lead]) | (places.starts[order] != places.starts[lead])
-        else:
-            repeated[order] = (np.diff(np.append(head, n)) > 1)[group]
-        first[order[head]] = True
-    return repeated, first
-
-
-def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Places], keep_first: bool,
-                    slice_bytes: int = 8 << 20) -> DataFrame:
+    if keep_first:
+        lead = order[head][group]
+        repeated[order] = (places.docs[order] != places.docs[lead]) | (places.starts[order] != places.starts[lead])
+    else:
+        # A negative end says that the sender has more places of this kind.
+        more = np.add.reduceat((places.ends[order] < 0).astype(int), head)
+        repeated[order] = ((np.diff(np.append(head, n)) > 1) | (more > 0))[group]
+    first[order[head]] = True
+    kinds = np.add.reduceat(new.astype(int), np.flatnonzero(new_name))
+    mixed[order] = (kinds > 1)[np.cumsum(new_name) - 1]
+    return repeated, first, mixed
+
+
+def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Places], keep_first: bool = False,
+                    variants: bool = False, slice_bytes: int = 8 << 20) -> DataFrame:
     """``doc`` and ``spans`` (packed pairs of start and end) of the places that repeat.
 
     ``df`` has ``doc`` and ``text``; ``name_places`` names places in a slice of
     it.  With ``keep_first`` the place of a name with the smallest doc and start
-    does not count as repeated.  A doc can have several rows.
+    does not count as repeated.  With ``variants``, a place whose variant repeats
+    has ``WHOLE`` added to its end, and where a name has several variants, one
+    place of each is returned as it is.  A doc can have several rows.
     """
     buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -83,12 +99,13 @@ def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Place
                 places = name_places(batch)
                 sure = places.names == 0
                 settled, open_ = places[sure], places[~sure]
-                repeated, first = _judge(open_, keep_first)
+                repeated, first, _ = _judge(open_, keep_first)
                 asked = open_[first]
                 if not keep_first:
-                    asked.ends = np.where(repeated[first], KNOWN, asked.ends)
+                    asked.ends = np.where(repeated[first], -asked.ends, asked.ends)
                 done = open_[repeated]
                 done.names = np.zeros(len(done.names), np.uint64)
+                done.ends = done.ends + WHOLE * variants
                 bucket = np.concatenate([asked.names % np.uint64(buckets), done.docs.view(np.uint64) % np.uint64(buckets),
                                          settled.docs.view(np.uint64) % np.uint64(buckets)]).astype(np.int32)
                 order = np.argsort(bucket, kind="stable")
@@ -100,13 +117,19 @@ def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Place
                     ["bucket", *_TYPES])
 
     def answer(rows: pd.DataFrame) -> pd.DataFrame:
-        places = Places(*(np.frombuffer(b"".join(rows[c]), t) for c, t in _TYPES.items()))
+        places = Places(**{c: np.frombuffer(b"".join(rows[c]), t) for c, t in _TYPES.items()})
         sure = places.names == 0
         open_ = places[~sure]
-        repeated, _ = _judge(open_, keep_first)
-        found = [places[sure], open_[repeated & (open_.ends != KNOWN)]]
+        repeated, first, mixed = _judge(open_, keep_first)
+        again = open_[repeated & (open_.ends > 0)]
+        again.ends = again.ends + WHOLE * variants
+        found = [places[sure], again]
+        if variants:
+            one = open_[first & mixed]
+            one.ends = np.abs(one.ends)
+            found.append(one)
         docs = np.concatenate([p.docs for p in found])
-        spans = np.stack([np.concatenate([p.starts for p in found]), np.concatenate([p.ends for p in found])], axis=1)
+        spans = np.stack([np.concatenate([p.starts for p in found]), np.concatenate([p.ends for p in found])], axis=1).astype(np.int32)
         order = np.argsort(docs, kind="stable")
         docs, spans = docs[order], spans[order]
         cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)

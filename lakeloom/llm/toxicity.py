@@ -145,3 +145,15 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 800
     """
     chosen = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return documents.join(F.broadcast(chosen.select("doc_id", "label")), "doc_id").select("text", "label")
+
+
+def keep(df: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``df`` whose ``text`` scores under ``limit``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = np.array([model.features(x) for x in batch.column("text").to_pylist()])
+                yield batch.filter(pa.array(model.score(found) < limit))
+
+    return df.mapInArrow(run, df.schema)
