@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.repeats import WHOLE, Places, by_doc, covered, mix, ranges, repeated_places
+from lakeloom.llm.repeats import WHOLE, Places, covered, mix, ranges, repeated_places
 from lakeloom.llm.tables import stored
 
 _BYTES = mix(np.arange(256, dtype=np.uint64), 5)
@@ -85,7 +85,7 @@ def _sampled(batch: pa.RecordBatch, length: int, sample: int) -> Places:
     return Places(mix(names[at[new]]) | np.uint64(1), ids[of], new - begins[of], ends - begins[of], whole)
 
 
-def _split(spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
+def _split(spans: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Ranges that repeat as a whole, and those whose suffixes must be sorted."""
     found = ranges(spans)
     whole = found[:, 1] >= WHOLE
@@ -114,9 +114,9 @@ def remove_repeats(df: DataFrame, length: int = 400, sample: int = 128) -> DataF
     """
     df = df.select(F.col("doc_id").cast("long").alias("doc"), "text")
     known = df.where("doc IS NOT NULL")
-    sampled = stored(by_doc(repeated_places(known, lambda b: _sampled(b, length, sample), variants=True)), "sampled")
+    sampled = stored(repeated_places(known, lambda b: _sampled(b, length, sample), variants=True), "sampled")
     suffixes = repeated_places(known.join(sampled, "doc"), lambda b: _suffixes(b, length))
-    sorted_ = stored(by_doc(suffixes).withColumnRenamed("spans", "windows"), "suffixes")
+    sorted_ = stored(suffixes.withColumnRenamed("spans", "windows"), "suffixes")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

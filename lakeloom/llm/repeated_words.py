@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.repeats import Places, by_doc, covered, mix, ranges, repeated_places
+from lakeloom.llm.repeats import Places, covered, mix, ranges, repeated_places
 from lakeloom.llm.tables import stored
 
 ROUNDS = 7
@@ -125,9 +125,9 @@ def remove_repeats(df: DataFrame, window: int = 20) -> DataFrame:
     """
     df = df.select(F.col("doc_id").cast("long").alias("doc"), "text")
     known = df.where("doc IS NOT NULL")
-    tied = stored(by_doc(repeated_places(known, lambda b: _tied_windows(b, window))), "tied")
+    tied = stored(repeated_places(known, lambda b: _tied_windows(b, window)), "tied")
     repeated = repeated_places(known.join(tied, "doc"), lambda b: _compared_windows(b, window), keep_first=True)
-    removed = stored(by_doc(repeated), "removed")
+    removed = stored(repeated, "removed")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeloom.llm.wordtable import slices
 
@@ -83,15 +82,16 @@ def _judge(places: Places, keep_first: bool) -> tuple[np.ndarray, np.ndarray, np
 
 def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Places], keep_first: bool = False,
                     variants: bool = False, slice_bytes: int = 8 << 20) -> DataFrame:
-    """``doc`` and ``spans`` (packed pairs of start and end) of the places that repeat.
+    """One row per ``doc``, with the ``spans`` (packed pairs of start and end) of its places that repeat.
 
     ``df`` has ``doc`` and ``text``; ``name_places`` names places in a slice of
     it.  With ``keep_first`` the place of a name with the smallest doc and start
     does not count as repeated.  With ``variants``, a place whose variant repeats
     has ``WHOLE`` added to its end, and where a name has several variants, one
-    place of each is returned as it is.  A doc can have several rows.
+    place of each is returned as it is.
     """
-    buckets = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * parts
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -128,24 +128,28 @@ def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Place
             one = open_[first & mixed]
             one.ends = np.abs(one.ends)
             found.append(one)
-        docs = np.concatenate([p.docs for p in found])
-        spans = np.stack([np.concatenate([p.starts for p in found]), np.concatenate([p.ends for p in found])], axis=1).astype(np.int32)
+        docs, starts, ends = (np.concatenate([getattr(p, c) for p in found]).astype(_TYPES[c]) for c in ("docs", "starts", "ends"))
+        part = (mix(docs.view(np.uint64), 3) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(parts + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        return pd.DataFrame({"part": used.astype(np.int32)} | {
+            name: [x[order][cuts[k]:cuts[k + 1]].tobytes() for k in used] for name, x in (("docs", docs), ("starts", starts), ("ends", ends))})
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        docs, starts, ends = (np.frombuffer(b"".join(rows[c]), _TYPES[c]) for c in ("docs", "starts", "ends"))
         order = np.argsort(docs, kind="stable")
-        docs, spans = docs[order], spans[order]
-        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, int)
-        return pd.DataFrame({"doc": docs[cuts], "spans": [x.tobytes() for x in np.split(spans, cuts[1:])] if len(docs) else []})
+        docs, spans = docs[order], np.stack([starts[order], ends[order]], axis=1)
+        cuts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
+        return pd.DataFrame({"doc": docs[cuts], "spans": [x.tobytes() for x in np.split(spans, cuts[1:])]})
 
-    return df.mapInArrow(send, SENT).groupBy("bucket").applyInPandas(answer, "doc long, spans binary")
+    answers = df.mapInArrow(send, SENT).groupBy("bucket").applyInPandas(answer, "part int, docs binary, starts binary, ends binary")
+    return answers.groupBy("part").applyInPandas(gather, "doc long, spans binary")
 
 
-def by_doc(places: DataFrame) -> DataFrame:
-    """One row per ``doc``, with all its ``spans`` in an array."""
-    return places.groupBy("doc").agg(F.collect_list("spans").alias("spans"))
-
-
-def ranges(spans: list[bytes] | None) -> np.ndarray:
+def ranges(spans: bytes | None) -> np.ndarray:
     """Unpack ``spans`` into rows of start and end."""
-    return np.frombuffer(b"".join(spans or []), np.int32).reshape(-1, 2)
+    return np.frombuffer(spans or b"", np.int32).reshape(-1, 2)
 
 
 def covered(spans: np.ndarray, size: int) -> np.ndarray:
