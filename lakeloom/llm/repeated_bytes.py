@@ -116,7 +116,9 @@ def remove_repeats(df: DataFrame, length: int = 400, sample: int = 128) -> DataF
     known = df.where("doc IS NOT NULL")
     sampled = stored(repeated_places(known, lambda b: _sampled(b, length, sample), variants=True), "sampled")
     suffixes = repeated_places(known.join(sampled, "doc"), lambda b: _suffixes(b, length))
-    sorted_ = stored(suffixes.withColumnRenamed("spans", "windows"), "suffixes")
+    # Both joins read the same shuffled texts, as all is one query from here on.
+    joined = known.join(sampled, "doc", "left").join(suffixes.withColumnRenamed("spans", "windows"), "doc", "left")
+    nameless = df.where("doc IS NULL").selectExpr("*", "CAST(NULL AS binary) AS spans", "CAST(NULL AS binary) AS windows")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,5 +137,5 @@ def remove_repeats(df: DataFrame, length: int = 400, sample: int = 128) -> DataF
                 [batch.column("doc"), *(pa.array(x, pa.int64()) for x in (sizes, removed, runs)), pa.array(kept, pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return df.join(sampled, "doc", "left").join(sorted_, "doc", "left").mapInArrow(
+    return joined.unionByName(nameless).mapInArrow(
         clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -127,7 +127,9 @@ def remove_repeats(df: DataFrame, window: int = 20) -> DataFrame:
     known = df.where("doc IS NOT NULL")
     tied = stored(repeated_places(known, lambda b: _tied_windows(b, window)), "tied")
     repeated = repeated_places(known.join(tied, "doc"), lambda b: _compared_windows(b, window), keep_first=True)
-    removed = stored(repeated, "removed")
+    # Both joins read the same shuffled texts, as all is one query from here on.
+    joined = known.join(repeated, "doc", "left")
+    nameless = df.where("doc IS NULL").selectExpr("*", "CAST(NULL AS binary) AS spans")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,4 +147,4 @@ def remove_repeats(df: DataFrame, window: int = 20) -> DataFrame:
                 [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(dropped, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return df.join(removed, "doc", "left").mapInArrow(clean, "doc_id long, n_words long, n_removed long, kept string")
+    return joined.unionByName(nameless).mapInArrow(clean, "doc_id long, n_words long, n_removed long, kept string")
