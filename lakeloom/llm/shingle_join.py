@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.components import components
@@ -25,8 +25,14 @@ from lakeloom.llm.repeats import mix
 from lakeloom.llm.tables import stored
 from lakeloom.llm.wordtable import slices
 
-# Signature groups up to this size are compared pair by pair at once.
+# From so many differences on, signatures come from groups of two partitions.
+FEW = 7
+# Sets up to this size keep the signatures of empty partitions.
+TINY = 12
+# Signature groups up to this size are handed on as pairs.
 SMALL_GROUP = 16
+# Sets that are compared in one place come in blocks of about this many.
+BLOCK_SETS = 2048
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -56,35 +62,49 @@ def shingle_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarr
     return names[new], np.searchsorted(docs[new], np.arange(len(texts) + 1))
 
 
-def signatures(names: np.ndarray, begins: np.ndarray, similarity: float, parts: int = 2, spare: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def signatures(names: np.ndarray, begins: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of sets and the set that each belongs to.
 
     Sizes fall into bands so wide that similar sets are in the same band or in
-    neighbouring ones; each set takes part in its own band and the next.  Each
-    group has ``parts`` partitions, of which ``spare`` may differ.
+    neighbouring ones; each set takes part in its own band and the next.  Where
+    sets of a band may differ in few shingles, every three of the partitions left
+    over give a signature; else there are groups of two partitions, of which one
+    stays equal in some group.
+
+    Partitions without shingles would tie unlike sets together and give no
+    signature, except for tiny sets.  For larger ones, a similar set that has
+    nothing but empty partitions in common is next to impossible.
     """
     sizes = np.diff(begins)
-    used = np.flatnonzero(sizes)
-    found, owners = [], []
-    mixed = mix(names, 11)
     own = np.floor(np.log(np.maximum(sizes, 1)) / -math.log(similarity) + 1e-9).astype(np.int64)
+    owner_of = np.repeat(np.arange(len(sizes)), sizes)
+    found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for band in (own, own + 1):
         largest = np.ceil(similarity ** -(band + 1.0))
         differ = np.floor((1 - similarity) / (1 + similarity) * 2 * largest + 1e-9).astype(np.int64)
-        groups = np.where(sizes > 0, differ // (spare + 1) + 1, 0)
-        first = np.concatenate([[0], np.cumsum(groups * parts)])
-        of = np.repeat(np.arange(len(sizes)), sizes)
-        sums = np.zeros(first[-1], np.uint64)
-        np.add.at(sums, first[of] + (names % (groups[of] * parts).astype(np.uint64)).astype(np.int64), mixed)
-        sums = sums.reshape(-1, parts)
-        owner = np.repeat(np.arange(len(sizes)), groups)
-        group = np.arange(len(owner)) - first[owner] // parts
-        for subset in combinations(range(parts), parts - spare):
-            name = mix((band[owner] << 32 | group << 8 | sum(1 << i for i in subset)).astype(np.uint64))
-            for part in subset:
-                name = mix(name + sums[:, part])
-            found.append(name)
-            owners.append(owner)
+        for few in range(FEW + 1):
+            chosen = (sizes > 0) & (differ == few if few < FEW else differ >= FEW)
+            if not chosen.any():
+                continue
+            parts, spare = (few + 3, few) if few < FEW else (2, 1)
+            groups = np.where(chosen, differ // (spare + 1) + 1, 0)
+            first = np.concatenate([[0], np.cumsum(groups * parts)])
+            taken = chosen[owner_of]
+            of, held = owner_of[taken], names[taken]
+            place = first[of] + (held % (groups[of] * parts).astype(np.uint64)).astype(np.int64)
+            sums = np.zeros(first[-1], np.uint64)
+            np.add.at(sums, place, mix(held, 11))
+            filled = np.bincount(place, minlength=first[-1]).reshape(-1, parts)
+            sums = sums.reshape(-1, parts)
+            owner = np.repeat(np.arange(len(sizes)), groups)
+            group = np.arange(len(owner)) - first[owner] // parts
+            for subset in combinations(range(parts), parts - spare):
+                name = mix((band[owner] << 32 | group << 10 | sum(1 << i for i in subset)).astype(np.uint64))
+                for part in subset:
+                    name = mix(name + sums[:, part])
+                full = (filled[:, subset].sum(axis=1) > 0) | (sizes[owner] <= TINY)
+                found.append(name[full])
+                owners.append(owner[full])
     return np.concatenate(found), np.concatenate(owners)
 
 
@@ -146,23 +166,59 @@ def _candidates(df: DataFrame, size: int, similarity: float) -> DataFrame:
     return df.mapInArrow(send, packed).groupBy("bucket").applyInPandas(meet, "kind string, a long, b long, size long")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a, b`` of sets that are similar enough, by their shingles."""
-    percent = round(100 * similarity)
+def _linked(pairs: DataFrame, crowd: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links ``a, b`` between sets that are similar enough, as many as their components need.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                both = 0
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    Candidates are ``pairs a, b`` and all sets of one ``sign`` of ``crowd``.  Sets
+    that these connect are compared in one place, so that each travels there
+    once.  Many connected sets are split into blocks, and any two blocks meet.
+    """
+    least = crowd.groupBy("sign").agg(F.min("node").alias("a"))
+    near = stored(components(pairs.union(crowd.join(least, "sign").select("a", "node"))), "near")
+    blocks = near.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    placed = near.join(blocks, "component").select(
+        "node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"))
+    of = lambda side: placed.select(F.col("node").alias(side), "component", F.col("block").alias(f"block_{side}"))
+    x, y = F.least("block_a", "block_b").alias("x"), F.greatest("block_a", "block_b").alias("y")
+    few = pairs.join(of("a"), "a").join(of("b").drop("component"), "b").select(
+        "component", x, y, "a", "b", F.lit(0).cast("long").alias("sign"))
+    many = crowd.join(placed, "node").select(
+        "component", F.col("block").alias("block_a"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block_b"),
+        F.col("node").alias("a"), F.col("node").alias("b"), "sign").select("component", x, y, "a", "b", "sign")
+    keyed = stored(few.union(many), "keyed")
+    key = ["component", "x", "y"]
+    needed = keyed.select(*key, F.col("a").alias("node")).union(keyed.select(*key, "b")).distinct().join(sets, "node").toDF(
+        "node", "of", "of_x", "of_y", "shingles")
+    percent = round(100 * similarity)
 
-    of = lambda side, name: sets.select(F.col("node").alias(side), F.col("shingles").alias(name))
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        held = held.sort_values("node", ignore_index=True)
+        nodes, sets = held["node"].to_numpy(), [np.frombuffer(x, np.uint64) for x in held["shingles"]]
+        sizes = np.array([len(x) for x in sets])
+        vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        codes = np.split(codes, np.cumsum(sizes)[:-1])
+        a, b = (np.searchsorted(nodes, asked[c].to_numpy()) for c in ("a", "b"))
+        ask = np.zeros((len(nodes), len(nodes)), bool)
+        ask[np.minimum(a, b), np.maximum(a, b)] = True
+        crowded = asked["sign"].to_numpy() != 0
+        a, signs = a[crowded], asked["sign"].to_numpy()[crowded]
+        order = np.argsort(signs, kind="stable")
+        for members in np.split(a[order], np.flatnonzero(np.diff(signs[order])) + 1):
+            ask[np.ix_(members, members)] = True
+
+        links, part, marked = [], np.arange(len(nodes)), np.zeros(len(vocabulary), bool)
+        for i, mine in enumerate(codes):
+            others = i + 1 + np.flatnonzero(ask[i, i + 1:])
+            others = others[(part[others] != part[i]) & (100 * np.minimum(sizes[others], sizes[i]) >= percent * np.maximum(sizes[others], sizes[i]))]
+            marked[mine] = True
+            same = np.array([np.count_nonzero(marked[codes[k]]) for k in others], np.int64)
+            marked[mine] = False
+            near = others[100 * same >= percent * (sizes[others] + sizes[i] - same)]
+            part[np.isin(part, part[near])] = part[i]
+            links += [(nodes[i], nodes[k]) for k in near]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return keyed.groupBy(*key).cogroup(needed.groupBy("of", "of_x", "of_y")).applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(df: DataFrame, size: int = 3, similarity: float = 0.9) -> DataFrame:
@@ -191,27 +247,7 @@ def similar_groups(df: DataFrame, size: int = 3, similarity: float = 0.9) -> Dat
 
     sets = stored(df.join(first, "doc").select("node", "text").mapInArrow(shingles, "node long, shingles binary")
                   .dropDuplicates(["node"]), "sets")
-    links = stored(_linked(pairs, sets, similarity), "links")
-
-    # Crowds: compare a few sets with all others, those first whose component is
-    # rare in the crowd, and go on until every crowd is of one component.
-    groups = components(links)
-    crowd = stored(crowd, "crowd")
-    while not crowd.isEmpty():
-        named = crowd.join(groups, "node", "left").select("sign", "node", F.coalesce("component", "node").alias("component"))
-        counts = named.groupBy("sign", "component").agg(F.count("*").alias("n"))
-        mixed = counts.groupBy("sign").agg(F.count("*").alias("parts")).where("parts > 1").select("sign")
-        named = stored(named.join(mixed, "sign").join(counts, ["sign", "component"]), "crowd")
-        rank = F.row_number().over(Window.partitionBy("sign").orderBy("n", "node"))
-        pivots = named.withColumn("rank", rank).where(F.col("rank") <= SMALL_GROUP).select(
-            "sign", F.col("node").alias("pivot"), F.col("component").alias("pivot_component"))
-        tried = named.join(pivots, "sign").where("component <> pivot_component").select(
-            F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-        links = stored(links.union(_linked(tried, sets, similarity)), "links")
-        groups = components(links)
-        crowd = stored(named.join(pivots.select("sign", F.col("pivot").alias("node")), ["sign", "node"], "left_anti")
-                       .select("sign", "node"), "crowd")
-
+    groups = components(_linked(pairs, crowd, sets, similarity))
     labelled = docs.join(groups, "node", "left").select(
         "doc", "size", F.when(F.col("size") > 0, F.coalesce("component", "node")).alias("component"))
     smallest = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("doc").alias("component_id"))
