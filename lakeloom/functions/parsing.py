@@ -24,10 +24,24 @@ def int_or_null(text: Column) -> Column:
     return F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("int"))
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one complete, valid JSON object.
+
+    The parser stops after the first complete value, so the text is read once
+    inside an array and once inside an object: whatever follows the value
+    breaks at least one of them.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    ok = (listed.isNotNull() & held.isNotNull() & F.schema_of_variant(listed).startswith("ARRAY<OBJECT")
+          & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1))
+    return F.coalesce(ok, F.lit(False))
+
+
 def json_row_count_expr(metadata: Column) -> Column:
     """The integer ``row_count`` of run-log metadata JSON, NULL if unreadable."""
     raw = F.get_json_object(metadata, "$.row_count")
-    return F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
+    return F.when(is_json_object(metadata) & raw.rlike(r"^-?[0-9]+$"), raw.try_cast("bigint"))
 
 
 def json_text_field(metadata: Column, field: str) -> Column:

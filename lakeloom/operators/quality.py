@@ -7,19 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def is_json_object(text: Column) -> Column:
-    """True when the text is one complete, valid JSON object.
-
-    The parser stops after the first complete value, so the text is wrapped
-    in ``[...]``: trailing garbage or a second value then breaks the array,
-    and a valid result must be an array of exactly one object.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.try_parse_json(wrapped)
-    ok = (parsed.isNotNull() & F.schema_of_variant(parsed).startswith("ARRAY<OBJECT")
-          & (F.json_array_length(wrapped) == 1))
-    return F.coalesce(ok, F.lit(False))
+from lakeloom.functions.parsing import is_json_object
 
 
 def quarantine_rules(watermark: str, partition_column: str, json_column: str | None) -> list[tuple[str, Column]]:

@@ -59,8 +59,11 @@ def mark_sql_type(df: DataFrame, column: str, mark_type: str) -> str:
 
     Date and time marks take the column's own flavour (``timestamp_ntz`` or
     ``timestamp``) so the wall-clock value is compared, to the microsecond.
+    The text of a ``float`` is read as one, or it would not equal its own value.
     """
     target = check_mark_type(mark_type)
+    if mark_type in ("FloatType", "DoubleType") and isinstance(df.schema[column].dataType, T.FloatType):
+        return "float"
     if mark_type == "TimestampType":
         dtype = df.schema[column].dataType
         if isinstance(dtype, T.TimestampNTZType):

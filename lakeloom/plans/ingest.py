@@ -97,7 +97,7 @@ def _ingest_table(spark: SparkSession, spec: TableSpec, entry: dict | None, read
                 table_name=view_table)
         except Exception as exc:
             LOG.warning("transform of %s failed: %s", spec.table_name, exc)
-            return TableOutcome(spec.table_name, "N", result.row_count, result.lwm_value, result.hwm_value,
+            return TableOutcome(spec.table_name, "N", -1, result.lwm_value, result.hwm_value,
                                 error=f"transform: {exc}")
     return TableOutcome(spec.table_name, "Y", result.row_count, result.lwm_value, result.hwm_value,
                         view_table=view_table)

@@ -111,7 +111,14 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
                       history_root, [transform_col])
         history = history_root
 
-    incremental = previous is not None and previous.covered_stamp is not None
+    def batches_until(stamp: str | None) -> int:
+        return whole.where(F.col(extract_col) <= F.lit(stamp)).select(extract_col).distinct().count()
+
+    # A backfilled batch has an older stamp, and a reingest takes batches away;
+    # either changes how many there are, and then the view is built anew.
+    whole = raw
+    incremental = (previous is not None and previous.covered_stamp is not None
+                   and previous.batches == batches_until(previous.covered_stamp))
     if incremental:
         # Only batches the previous snapshot has not seen; a partition filter.
         raw = raw.where(F.col(extract_col) > F.lit(previous.covered_stamp))
@@ -134,7 +141,7 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
         covered = got.get("covered")
         if incremental and (covered is None or covered < previous.covered_stamp):
             covered = previous.covered_stamp
-        return {"covered_stamp": covered, "rejected_null_keys": int(got.get("rejected") or 0)}
+        return {"covered_stamp": covered, "batches": batches_until(covered), "rejected_null_keys": int(got.get("rejected") or 0)}
 
     snap = store.write(view, format_stamp(run_time), [transform_col], meta=snapshot_meta)
     table = None

@@ -97,7 +97,8 @@ def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
     if mark_column:
         metrics.append(F.max(F.col(mark_column)).cast("string").alias("max_mark"))
     observed = with_exact_copies(df.observe(observation, *metrics), partition_columns)
-    writer_opts = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE)}
+    # Static, whatever the session says: what was there before must not stay.
+    writer_opts = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE), "partitionOverwriteMode": "static"}
     if replace_table:
         (observed.write.mode("overwrite").options(**writer_opts)
          .partitionBy(stamp_column, *partition_columns).parquet(table_dir))

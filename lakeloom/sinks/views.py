@@ -33,6 +33,7 @@ class Snapshot:
     covered_stamp: str | None
     row_count: int | None
     schema_json: str | None = None
+    batches: int | None = None
 
 
 class ViewStore:
@@ -57,7 +58,8 @@ class ViewStore:
             path = f"{self.snapshots_dir}/{name}"
             if fs.exists(self.spark, f"{path}/_SUCCESS"):
                 meta = json.loads(fs.read_text(self.spark, f"{path}/{MARKER}") or "{}")
-                return Snapshot(path, meta.get("covered_stamp"), meta.get("row_count"), meta.get("schema"))
+                return Snapshot(path, meta.get("covered_stamp"), meta.get("row_count"), meta.get("schema"),
+                                meta.get("batches"))
         return None
 
     def read(self) -> DataFrame | None:
@@ -87,10 +89,10 @@ class ViewStore:
         fields += [df.schema[c] for c in partition_by]
         info["schema"] = T.StructType(fields).json()
         fs.write_text(self.spark, f"{path}/{MARKER}", json.dumps(info))
-        return Snapshot(path, info.get("covered_stamp"), info.get("row_count"), info["schema"])
+        return Snapshot(path, info.get("covered_stamp"), info.get("row_count"), info["schema"], info.get("batches"))
 
 
 def write_history(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the history view folder with ``df`` (all versions, all copies)."""
     (df.write.mode("overwrite").option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
-     .partitionBy(*partition_by).parquet(path))
+     .option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))

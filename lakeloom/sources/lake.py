@@ -50,10 +50,11 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """All raw batches under ``path`` with partition columns restored exactly.
 
     Partition columns come back in their source position with their source
-    values; the batch stamp comes last.  ``schema``, when given, fixes the
+    values; the batch stamp comes last.  A column that only some batches have is
+    NULL in the others.  ``schema``, when given, fixes the
     column types (and order) of the result.
     """
-    df = restore_exact(spark.read.option("basePath", path).parquet(path))
+    df = restore_exact(spark.read.option("basePath", path).option("mergeSchema", "true").parquet(path))
     if schema is not None:
         df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) if f.name in df.columns
                          else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from lakeloom.jobs import SOURCE_NAME, STAMP, Tables
 from lakeloom.plans.config import table_specs
 from lakeloom.session import new_work_dir
+from lakeloom.sinks import fs
 from lakeloom.sinks.views import ViewStore
 from lakeloom.sources.lake import read_raw
 from lakeloom.streaming.current_view import read_current_view, start_current_view
 from lakeloom.streaming.ingest import start_ingest
 from lakeloom.streaming.run_monitor import STATE_COLUMNS, start_monitor
 
-FILES_PER_TRIGGER = 1
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int = FILES_PER_TRIGGER
-                 ) -> DataFrame:
-    """A file stream over ``<tables_dir>/<name>.parquet`` (and files like it)."""
-    schema = Tables(spark, tables_dir).__getattr__(name).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir))
+def table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A file stream over ``<tables_dir>/<name>.parquet``, a folder of files or one file.
+
+    A stream reads folders only, so a single file is picked by its exact name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    stream = spark.readStream.schema(Tables(spark, tables_dir).__getattr__(name).schema)
+    if fs.is_dir(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_ingest_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
