@@ -33,7 +33,10 @@ def _processor(model_file: str) -> sentencepiece.SentencePieceProcessor:
 @lru_cache(maxsize=2)
 def _table(model_file: str) -> ChunkTable:
     processor = _processor(model_file)
-    return ChunkTable(lambda chunks: processor.encode(chunks, num_threads=1))
+    # A last blank with no word after it is a chunk of nothing but its mark.
+    blank = [processor.piece_to_id(MARK)]
+    return ChunkTable(lambda chunks: [ids if chunk else blank for chunk, ids in zip(
+        chunks, processor.encode(chunks, num_threads=1), strict=True)])
 
 
 def marked_words(text: str) -> list[str]:
