@@ -27,7 +27,9 @@ from tokenizers import Tokenizer
 from lakeloom.llm.wordtable import ChunkTable, slices
 
 # Words the tokenizer reads as one run of letters, perhaps with stops after it.
-_PLAIN = re.compile("([A-Za-z]+)([.,]*)")
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+# Byte-level vocabularies write bytes that cannot be printed as letters from 256 on.
+_UNPRINTED = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 @lru_cache(maxsize=2)
@@ -43,7 +45,8 @@ def _table(tokenizer_file: str) -> ChunkTable:
                 letters, stop = plain.groups()
                 if stop not in stops:
                     stops[stop] = tokenizer.encode(stop, add_special_tokens=False).ids
-                out[i] = [t.id for t in tokenizer.model.tokenize(letters.lower())] + stops[stop]
+                out[i] = [t.id for t in tokenizer.model.tokenize(
+                    letters.lower().encode().decode("latin-1").translate(_UNPRINTED))] + stops[stop]
             else:
                 other.append(i)
         for i, coded in zip(other, tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False), strict=True):

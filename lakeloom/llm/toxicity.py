@@ -38,7 +38,7 @@ class ToxicityModel:
     toxic: list[str]
     ordinary: list[str]
     weights: list[float] | None = None
-    max_windows: int = 1_000_000
+    max_windows: int = 500_000
 
     def __getstate__(self) -> dict:
         return {k: getattr(self, k) for k in ("toxic", "ordinary", "weights", "max_windows")}

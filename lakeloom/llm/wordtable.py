@@ -23,7 +23,7 @@ class ChunkTable:
     never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 500_000):
         self._encode = encode
         self._max_chunks = max_chunks
         self._ids: dict[str, bytes] = {}
@@ -47,7 +47,7 @@ def id_lists(ids: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
-def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 8 << 20) -> Iterable[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterable[pa.RecordBatch]:
     """Cut a batch so that each part holds about ``max_bytes`` of ``column``.
 
     A single longer text makes a part of its own.
