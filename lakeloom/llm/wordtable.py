@@ -8,6 +8,7 @@ put together by lookup.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -16,14 +17,14 @@ import pyarrow.compute as pc
 
 
 class ChunkTable:
-    """Maps chunks to their ids, held as little-endian 32-bit integers.
+    """Maps chunks to their ids, held as packed 32-bit integers.
 
     ``encode`` turns a list of chunks into a list of id lists.  The table
     starts afresh once it holds ``max_chunks``, which bounds its memory and
     never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 700_000):
         self._encode = encode
         self._max_chunks = max_chunks
         self._ids: dict[str, bytes] = {}
@@ -35,7 +36,7 @@ class ChunkTable:
             self._ids = {}
             missing = list(set().union(*texts))
         for chunk, ids in zip(missing, self._encode(missing), strict=True):
-            self._ids[chunk] = np.array(ids, "<i4").tobytes()
+            self._ids[chunk] = array("i", ids).tobytes()
         find = self._ids.__getitem__
         return [b"".join(map(find, chunks)) for chunks in texts]
 
