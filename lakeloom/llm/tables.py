@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.session import new_work_dir
 
-# One or more characters that are neither a blank nor an ASCII control space.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# What separates words: blanks and ASCII control spaces.
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
 
 
