@@ -20,6 +20,8 @@ from lakeloom.llm.wordtable import ChunkTable, id_lists, slices
 
 MARK = "▁"
 _CHUNK = re.compile("[ ▁]+[^ ▁]*")
+# Texts are encoded about so many bytes at a time.
+SLICE_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=2)
@@ -52,6 +54,24 @@ def marked_words(text: str) -> list[str]:
     return [chunk[1:] for chunk in _CHUNK.findall(" " + text)]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], model_file: str, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    table, end = _table(model_file), _processor(model_file).eos_id().to_bytes(4, "little")
+    for whole in batches:
+        for batch in slices(whole, text, SLICE_BYTES):
+            chunks = [marked_words(x or "") for x in batch.column(text).to_pylist()]
+            coded = id_lists([x + end for x in table.ids(chunks)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, coded], [*batch.schema.names, ids])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], model_file: str, ids: str, decoded: str) -> Iterator[pa.RecordBatch]:
+    processor = _processor(model_file)
+    for batch in batches:
+        # One list of numbers at a time, as they take far more room than packed ids.
+        lists = (x.values for x in batch.column(ids))
+        texts = [processor.decode(x.to_numpy(zero_copy_only=False).tolist()) if x else "" for x in lists]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, decoded])
+
+
 def encode(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """Add ``ids array<int>``: the pieces of ``text`` and the model's end id.
 
@@ -60,27 +80,19 @@ def encode(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids")
     """
     kept = df.drop(ids)
     schema = kept.select("*", F.array(F.lit(0)).alias(ids)).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = _table(model_file), _processor(model_file).eos_id().to_bytes(4, "little")
-        for whole in batches:
-            for batch in slices(whole, text):
-                chunks = [marked_words(x or "") for x in batch.column(text).to_pylist()]
-                coded = id_lists([x + end for x in table.ids(chunks)])
-                yield pa.RecordBatch.from_arrays([*batch.columns, coded], [*batch.schema.names, ids])
-
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(lambda batches: _encoded(batches, model_file, text, ids), schema)
 
 
 def decode(df: DataFrame, model_file: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add ``decoded string``: the text that ``ids`` stand for (NULL: empty)."""
     kept = df.drop(decoded)
     schema = kept.select("*", F.lit("").alias(decoded)).schema
+    return kept.mapInArrow(lambda batches: _decoded(batches, model_file, ids, decoded), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = _processor(model_file)
-        for batch in batches:
-            texts = [processor.decode(x) if x else "" for x in batch.column(ids).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, decoded])
 
-    return kept.mapInArrow(run, schema)
+def round_trip(df: DataFrame, model_file: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, so that ids go through one worker only."""
+    kept = df.drop(ids, decoded)
+    schema = kept.select("*", F.array(F.lit(0)).alias(ids), F.lit("").alias(decoded)).schema
+    return kept.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, model_file, text, ids), model_file, ids, decoded), schema)

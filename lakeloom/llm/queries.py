@@ -33,9 +33,8 @@ def tokenizer_file(name: str) -> str:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document and the text they decode to, as digests."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = piece_codec.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return piece_codec.decode(encoded.drop("text"), model).select(
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return piece_codec.round_trip(documents, tokenizer_file("piece_bpe_32k.model")).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

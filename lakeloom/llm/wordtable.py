@@ -19,22 +19,25 @@ import pyarrow.compute as pc
 class ChunkTable:
     """Maps chunks to their ids, held as packed 32-bit integers.
 
-    ``encode`` turns a list of chunks into a list of id lists.  The table
-    starts afresh once it holds ``max_chunks``, which bounds its memory and
-    never changes a result.
+    ``encode`` turns a list of chunks into a list of id lists.  Once the table
+    holds ``max_chunks``, those not used lately make room for new ones, which
+    bounds its memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 600_000):
         self._encode = encode
         self._max_chunks = max_chunks
         self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The joined ids of each text, given as its list of chunks."""
-        missing = list(set().union(*texts).difference(self._ids))
-        if len(self._ids) + len(missing) > self._max_chunks and self._ids:
-            self._ids = {}
-            missing = list(set().union(*texts))
+        if len(self._ids) > self._max_chunks // 2:
+            self._ids, self._older = {}, self._ids
+        missing = set().union(*texts).difference(self._ids)
+        for chunk in missing.intersection(self._older):
+            self._ids[chunk] = self._older.pop(chunk)
+        missing = list(missing.difference(self._ids))
         for chunk, ids in zip(missing, self._encode(missing), strict=True):
             self._ids[chunk] = array("i", ids).tobytes()
         find = self._ids.__getitem__
