@@ -3,8 +3,8 @@
 Jobs that land data (raw batches, run-log rows, view snapshots) need a
 folder every executor can reach.  On a cluster that is the folder named by
 ``spark.checkpoint.dir``; the helpers below read it from the session and
-only fall back to a fresh local temporary folder when it is unset, which is
-the case in single-machine tests.
+only fall back to a fresh local temporary folder when it is unset on a single
+machine.
 """
 
 from __future__ import annotations
@@ -47,13 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a local one if unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that value
-    always wins.  Only when nothing is configured (a laptop or a test) is a
-    new temporary folder created and registered.
+    always wins.  Only when nothing is configured on a single machine (a laptop
+    or a test) is a new temporary folder created and registered; on a cluster
+    each machine would see only its own part of such a folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = spark.sparkContext._conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="lakeloom-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, configured)
     spark.sparkContext.setCheckpointDir(configured)
