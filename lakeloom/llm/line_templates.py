@@ -9,12 +9,22 @@ are dropped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.shingle_join import shingle_sets
 from lakeloom.llm.tables import stored, words
+from lakeloom.llm.wordtable import slices
 
 FIELD = "<*>"
+# Texts are near copies of others if less than this share of their shingles is their own.
+OWN_SHARE = 0.25
+# So many shingles stand for a text.
+SAMPLE = 32
 
 
 def _leaf(ws: Column, depth: int) -> Column:
@@ -23,23 +33,44 @@ def _leaf(ws: Column, depth: int) -> Column:
 
 
 def _lines(df: DataFrame, depth: int) -> DataFrame:
-    """Every line with a word: its words, its leaf and the leaves next to it."""
+    """Every line with a word: its words and its leaf."""
     split = F.transform(F.split("text", "\n"), lambda line: words(line))
-    rows = df.select(F.xxhash64("doc_id", "text").alias("doc"), split.alias("lines"))
-    rows = rows.withColumn("leaves", F.transform("lines", lambda ws: _leaf(ws, depth)))
-    return (rows.select("doc", "leaves", F.posexplode("lines").alias("at", "words")).where(F.size("words") > 0)
-            .select("doc", "at", "words", F.col("leaves")[F.col("at")].alias("leaf"),
-                    F.xxhash64(F.get("leaves", F.col("at") - 1), F.get("leaves", F.col("at") + 1)).alias("beside")))
+    rows = df.select(F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("text").alias("copy"), split.alias("lines"))
+    return (rows.select("doc", "copy", F.posexplode("lines").alias("at", "words")).where(F.size("words") > 0)
+            .withColumn("leaf", _leaf(F.col("words"), depth)))
+
+
+def _weights(df: DataFrame) -> DataFrame:
+    """How much of a document each distinct text counts as: one ``k``-th if it shares most of its shingles with ``k`` texts.
+
+    A text is judged by a fixed number of its shingles, those with the least
+    names, which near copies have in common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                names, begins = shingle_sets(batch, 5)
+                least = [names[a:min(a + SAMPLE, b)].view(np.int64) for a, b in zip(begins[:-1], begins[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("copy"), pa.array(least, pa.list_(pa.int64()))], ["copy", "shingles"])
+
+    samples = df.select(F.xxhash64("text").alias("copy"), "text").mapInArrow(run, "copy long, shingles array<long>")
+    samples = stored(samples.groupBy("copy").agg(F.first("shingles").alias("shingles"))
+                     .select("copy", F.explode("shingles").alias("shingle")), "shingles")
+    texts = samples.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    counted = samples.join(texts, "shingle", "left").groupBy("copy").agg(
+        F.array_sort(F.collect_list(F.coalesce("texts", F.lit(1)))).alias("texts"))
+    return counted.select("copy", (1 / F.get("texts", F.floor(F.size("texts") * OWN_SHARE).cast("int"))).alias("weight"))
 
 
 def drop_templates(df: DataFrame, min_docs: int = 10, depth: int = 3, constant_share: float = 0.2,
-                   min_constant: float = 0.6, min_settings: float = 0.3) -> DataFrame:
+                   min_constant: float = 0.6) -> DataFrame:
     """Drop the lines of recurring templates from ``text`` and add ``n_dropped_lines``.
 
-    A template recurs if it stands in ``min_docs`` documents or more and next to
-    other lines in most of them: at least ``min_settings`` different pairs of
-    neighbours for each document.  The lines of whole copied documents keep
-    their neighbours and so stay.  A word is constant if at least
+    A template recurs if it stands in ``min_docs`` documents or more.  Equal
+    texts count as one document, and a text that shares over three quarters of
+    its shingles with ``k`` texts counts as one ``k``-th, so that copies and near
+    copies alone do not make their lines recur.  A word is constant if at least
     ``constant_share`` of the leaf's lines have it at its place, and a template
     needs ``min_constant`` of its words to be constant.
 
@@ -57,10 +88,11 @@ def drop_templates(df: DataFrame, min_docs: int = 10, depth: int = 3, constant_s
         F.array_contains("constants", F.concat_ws(" ", i, w)), w).otherwise(FIELD))
     named = (frequent.join(constants, "leaf").withColumn("template", general)
              .where(F.size(F.filter("template", lambda w: w != FIELD)) >= min_constant * F.size("words"))
-             .select("doc", "at", "beside", F.xxhash64("template", F.size("words")).alias("template")))
+             .select("doc", "copy", "at", F.xxhash64("template", F.size("words")).alias("template")))
     named = stored(named, "templates")
-    recurring = (named.groupBy("template").agg(F.count_distinct("doc").alias("docs"), F.count_distinct("beside").alias("settings"))
-                 .where((F.col("docs") >= min_docs) & (F.col("settings") >= min_settings * F.col("docs"))))
+    # The margin is for sums of fractions.
+    recurring = (named.select("copy", "template").distinct().join(_weights(df), "copy")
+                 .groupBy("template").agg(F.sum("weight").alias("docs")).where(F.col("docs") > min_docs - 1e-6))
     dropped = named.join(recurring, "template", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("_dropped"))
 
     left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
