@@ -1,10 +1,9 @@
 """Line dedup by a tree of line templates.
 
 A line is led down a tree of fixed depth by its number of words and its leading
-words, where words with a digit count as variable.  In each leaf, words that
-many of its lines share at the same place are constant and all others are
-fields.  A template that recurs across documents is boilerplate, and its lines
-are dropped.
+words, where words with a digit count as variable.  The lines of each leaf are
+grouped by similarity into templates.  A template that recurs across documents
+is boilerplate, and its lines are dropped.
 """
 
 from __future__ import annotations
@@ -33,11 +32,45 @@ def _leaf(ws: Column, depth: int) -> Column:
 
 
 def _lines(df: DataFrame, depth: int) -> DataFrame:
-    """Every line with a word: its words and its leaf."""
+    """Every line with a word: its leaf, and its words as names of place and word."""
     split = F.transform(F.split("text", "\n"), lambda line: words(line))
     rows = df.select(F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("text").alias("copy"), split.alias("lines"))
-    return (rows.select("doc", "copy", F.posexplode("lines").alias("at", "words")).where(F.size("words") > 0)
-            .withColumn("leaf", _leaf(F.col("words"), depth)))
+    return (rows.select("doc", "copy", F.posexplode("lines").alias("at", "line")).where(F.size("line") > 0)
+            .select("doc", "copy", "at", _leaf(F.col("line"), depth).alias("leaf"),
+                    F.transform("line", lambda w, i: F.xxhash64(i, w)).alias("words")))
+
+
+def _leaders(patterns: np.ndarray, min_constant: float) -> np.ndarray:
+    """For each pattern the one that leads its template; common patterns come first.
+
+    A pattern leads if no earlier leader has enough of its words, and each
+    joins the leader that it has most words in common with.
+    """
+    leader, best = np.arange(len(patterns)), np.zeros(len(patterns))
+    for k, pattern in enumerate(patterns):
+        if best[k] < min_constant:
+            same = ((patterns == pattern) & (pattern != 0)).mean(axis=1)
+            closer = (same >= min_constant) & (same > best)
+            leader[closer], best[closer] = k, same[closer]
+    return leader
+
+
+def _templates(patterns: DataFrame, min_constant: float) -> DataFrame:
+    """The template of every pattern, found leaf by leaf."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, found = [], []
+            for leaf in batch.column("patterns"):
+                rows = sorted(leaf.as_py(), key=lambda row: (-row["n"], row["name"]))
+                ids = np.array([row["name"] for row in rows], np.int64)
+                names.append(ids)
+                found.append(ids[_leaders(np.array([row["pattern"] for row in rows], np.int64), min_constant)])
+            if names:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (names, found)], ["name", "template"])
+
+    leaves = patterns.groupBy("leaf").agg(F.collect_list(F.struct("name", "n", "pattern")).alias("patterns"))
+    return leaves.select("patterns").mapInArrow(run, "name long, template long")
 
 
 def _weights(df: DataFrame) -> DataFrame:
@@ -63,33 +96,33 @@ def _weights(df: DataFrame) -> DataFrame:
     return counted.select("copy", (1 / F.get("texts", F.floor(F.size("texts") * OWN_SHARE).cast("int"))).alias("weight"))
 
 
-def drop_templates(df: DataFrame, min_docs: int = 10, depth: int = 3, constant_share: float = 0.2,
-                   min_constant: float = 0.6) -> DataFrame:
+def drop_templates(df: DataFrame, min_docs: int = 10, depth: int = 3, min_constant: float = 0.6) -> DataFrame:
     """Drop the lines of recurring templates from ``text`` and add ``n_dropped_lines``.
 
-    A template recurs if it stands in ``min_docs`` documents or more.  Equal
-    texts count as one document, and a text that shares over three quarters of
-    its shingles with ``k`` texts counts as one ``k``-th, so that copies and near
-    copies alone do not make their lines recur.  A word is constant if at least
-    ``constant_share`` of the leaf's lines have it at its place, and a template
-    needs ``min_constant`` of its words to be constant.
+    A template is a line with all lines of its leaf that have at least
+    ``min_constant`` of its words at the same places.  It recurs if it stands in
+    ``min_docs`` documents or more.  Equal texts count as one document, and a
+    text that shares over three quarters of its shingles with ``k`` texts counts
+    as one ``k``-th, so that copies and near copies alone do not make their lines
+    recur.
 
     NULL and empty texts, and lines without words, stay as they are.  A text
     that loses all its lines becomes empty; no row is lost.
     """
     lines = _lines(df, depth)
     leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs), "leaves")
-    frequent = stored(lines.join(leaves, "leaf"), "lines")
-
-    constants = (frequent.select("leaf", "n", F.posexplode("words").alias("place", "word"))
-                 .groupBy("leaf", "n", "place", "word").count().where(F.col("count") >= constant_share * F.col("n"))
-                 .groupBy("leaf").agg(F.collect_set(F.concat_ws(" ", "place", "word")).alias("constants")))
-    general = F.transform("words", lambda w, i: F.when(
-        F.array_contains("constants", F.concat_ws(" ", i, w)), w).otherwise(FIELD))
-    named = (frequent.join(constants, "leaf").withColumn("template", general)
-             .where(F.size(F.filter("template", lambda w: w != FIELD)) >= min_constant * F.size("words"))
-             .select("doc", "copy", "at", F.xxhash64("template", F.size("words")).alias("template")))
-    named = stored(named, "templates")
+    frequent = stored(lines.join(leaves.select("leaf"), "leaf"), "lines")
+
+    # A word that fewer lines of the leaf have at its place is constant in no template that recurs.
+    constants = (frequent.select("leaf", F.explode("words").alias("word")).groupBy("leaf", "word").count()
+                 .where(F.col("count") >= min_docs).groupBy("leaf").agg(F.collect_set("word").alias("constants")))
+    pattern = F.transform("words", lambda w: F.when(F.array_contains("constants", w), w).otherwise(F.lit(0).cast("long")))
+    named = (frequent.join(constants, "leaf").withColumn("pattern", pattern)
+             .where(F.size(F.filter("pattern", lambda w: w != 0)) >= min_constant * F.size("words"))
+             .select("doc", "copy", "at", "leaf", "pattern", F.xxhash64("leaf", "pattern").alias("name")))
+    named = stored(named, "patterns")
+    patterns = named.groupBy("leaf", "name").agg(F.count("*").alias("n"), F.first("pattern").alias("pattern"))
+    named = stored(named.drop("leaf", "pattern").join(_templates(patterns, min_constant), "name").drop("name"), "templates")
     # The margin is for sums of fractions.
     recurring = (named.select("copy", "template").distinct().join(_weights(df), "copy")
                  .groupBy("template").agg(F.sum("weight").alias("docs")).where(F.col("docs") > min_docs - 1e-6))
