@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.functions.parsing import TRUE_FLAGS
 from lakeloom.functions.stamps import parse_run_time
 from lakeloom.plans.config import TableSpec, table_specs, transform_entries
-from lakeloom.plans.extract import ExtractRun, batch_schema
+from lakeloom.plans.extract import ExtractRun
 from lakeloom.plans.runlog import RunLog
 from lakeloom.plans.transform import parse_schema_json, run_transform
 from lakeloom.sinks import fs
@@ -85,8 +85,7 @@ def _ingest_table(spark: SparkSession, spec: TableSpec, entry: dict | None, read
     view_table = None
     if entry and entry.get("record_key") and fs.has_data_files(spark, run.table_dir):
         try:
-            schema = batch_schema(reader.read(spark, spec))
-            raw = read_raw(spark, run.table_dir, schema)
+            raw = read_raw(spark, run.table_dir)
             base = f"{lake_root}/views/{spec.source_name}/{spec.table_name.replace('.', '/')}"
             view_table = sql_table_name(spec.db_name, spec.table_name)
             run_transform(

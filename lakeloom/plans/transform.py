@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from lakeloom.functions.hashing import HASH_COLUMN
 from lakeloom.functions.keys import PARTITION_KEY, composite_key_expr
 from lakeloom.functions.stamps import format_stamp, stamp_column_name
+from lakeloom.functions.widening import conform, merged_schema
 from lakeloom.operators.columns import lowercase_columns
 from lakeloom.operators.merge import all_not_null, latest_per_key, upsert
 from lakeloom.session import unique_name
@@ -131,8 +132,10 @@ def run_transform(spark: SparkSession, raw: DataFrame, view_root: str, record_ke
         # Materialise the change set here, so the observation sees every new
         # row exactly once before the upsert reads it.
         changes = changes.checkpoint(eager=True)
-        target = store.read().select(*changes.columns)
-        view, mode = upsert(target, changes, keys), "refresh"
+        # The source may have gained, lost or widened columns since the last refresh.
+        target = store.read()
+        columns = merged_schema([target.schema, changes.schema])
+        view, mode = upsert(conform(target, columns), conform(changes, columns), keys), "refresh"
     else:
         view, mode = changes, "rebuild"
 

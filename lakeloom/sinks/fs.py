@@ -36,14 +36,14 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """True when a folder tree holds at least one non-hidden file."""
+    """True when a folder tree holds at least one file that is not hidden, nor in a hidden folder."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return False
     it = fs.listFiles(hpath, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        below = it.next().getPath().toUri().getPath()[len(hpath.toUri().getPath()):]
+        if not any(part.startswith(("_", ".")) for part in below.split("/")):
             return True
     return False
 
@@ -71,10 +71,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the plain, non-hidden files directly under ``path``."""
+    """Names of the plain, non-hidden files with content directly under ``path``."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile())
+    names = (st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile() and st.getLen() > 0)
     return sorted(n for n in names if not n.startswith((".", "_")))
 

@@ -20,8 +20,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeloom.session import unique_name
+from lakeloom.sources.schemas import adopt_zone, remember_schema
 
 # Upper bound on rows per output file; keeps files of a hot partition splittable.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -47,6 +49,11 @@ def with_exact_copies(df: DataFrame, partition_columns: Sequence[str]) -> DataFr
     return df.select(*cols, *[F.col(f"`{c}`") for c in partition_columns])
 
 
+def data_schema(df: DataFrame, folder_columns: Sequence[str]) -> T.StructType:
+    """The columns that a write partitioned by ``folder_columns`` puts into its files."""
+    return T.StructType([f for f in df.schema.fields if f.name not in folder_columns])
+
+
 @dataclass(frozen=True)
 class BatchMetrics:
     row_count: int
@@ -97,6 +104,9 @@ def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
     if mark_column:
         metrics.append(F.max(F.col(mark_column)).cast("string").alias("max_mark"))
     observed = with_exact_copies(df.observe(observation, *metrics), partition_columns)
+    spark = df.sparkSession
+    if not replace_table:
+        adopt_zone(spark, table_dir)
     # Static, whatever the session says: what was there before must not stay.
     writer_opts = {"maxRecordsPerFile": str(MAX_RECORDS_PER_FILE), "partitionOverwriteMode": "static"}
     if replace_table:
@@ -106,6 +116,7 @@ def write_batch(df: DataFrame, table_dir: str, stamp_column: str, stamp: str,
         target = f"{table_dir}/{stamp_column}={stamp}"
         (observed.drop(stamp_column).write.mode("overwrite").options(**writer_opts)
          .partitionBy(*partition_columns).parquet(target))
+    remember_schema(spark, table_dir, data_schema(observed, [stamp_column, *partition_columns]))
     got = observation.get
     return BatchMetrics(int(got.get("row_count", 0)), got.get("max_mark"))
 
@@ -123,3 +134,4 @@ def compact_raw(raw: DataFrame, out_dir: str, stamp_column: str, partition_colum
     data = with_exact_copies(rebalanced(raw, cols, salt_buckets=1), cols[1:])
     (data.write.mode("errorifexists").option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
      .partitionBy(*cols).parquet(out_dir))
+    remember_schema(raw.sparkSession, out_dir, data_schema(data, cols))

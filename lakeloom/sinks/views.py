@@ -80,7 +80,17 @@ class ViewStore:
         an ``Observation``) is stored beside the data; ``covered_stamp`` in it
         is the newest raw batch the snapshot includes.
         """
-        path = f"{self.snapshots_dir}/{run_stamp}__{uuid.uuid4().hex[:8]}"
+        return self._write(f"{run_stamp}__{uuid.uuid4().hex[:8]}", df, partition_by, meta)
+
+    def write_after(self, snapshot: Snapshot, df: DataFrame, partition_by: Sequence[str] = ()) -> Snapshot:
+        """Write a corrected copy of ``snapshot``: newer than it, covering the same batches."""
+        name = snapshot.path.rsplit("/", 1)[-1]
+        return self._write(f"{name}_{uuid.uuid4().hex[:4]}", df, partition_by,
+                           {"covered_stamp": snapshot.covered_stamp, "batches": snapshot.batches})
+
+    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str],
+               meta: dict | Callable[[], dict] | None) -> Snapshot:
+        path = f"{self.snapshots_dir}/{name}"
         (df.write.mode("errorifexists").option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
          .partitionBy(*partition_by).parquet(path))
         info = meta() if callable(meta) else dict(meta or {})

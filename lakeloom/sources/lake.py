@@ -10,13 +10,19 @@ folders of other batches are never listed or opened.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeloom.functions.typemap import parse_spark_type, spark_type_name
+from lakeloom.functions.widening import conform, merged_schema
+from lakeloom.sinks import fs
+from lakeloom.sources.schemas import landed_schemas
 
 ALL_BATCHES = "*"
 
@@ -50,15 +56,48 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """All raw batches under ``path`` with partition columns restored exactly.
 
     Partition columns come back in their source position with their source
-    values; the batch stamp comes last.  A column that only some batches have is
-    NULL in the others.  ``schema``, when given, fixes the
-    column types (and order) of the result.
+    values; the batch stamp comes last.  Batches may differ in their columns: one
+    that only some have is NULL in the others, and one whose type changed has
+    the type that holds every value.  ``schema``, when given, fixes the column
+    types (and order) of the result.
     """
-    df = restore_exact(spark.read.option("basePath", path).option("mergeSchema", "true").parquet(path))
-    if schema is not None:
-        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) if f.name in df.columns
-                         else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return df
+    path = path.rstrip("/")
+    df = restore_exact(read_batches(spark, path))
+    return df if schema is None else conform(df, schema)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All batches as stored: exact copies and folder values of partition columns side by side."""
+    reader = spark.read.option("basePath", path)
+    landed = landed_schemas(spark, path)
+    if not landed:
+        return reader.option("mergeSchema", "true").parquet(path)
+    merged = merged_schema(landed)
+    became_text = [f.name for f in merged.fields if isinstance(f.dataType, T.StringType)
+                   and any(f.name in s.names and s[f.name].dataType != f.dataType for s in landed)]
+    if not became_text:
+        # The Parquet reader itself widens numbers, decimals and dates: one scan.
+        return reader.schema(merged).parquet(path)
+    # Only a cast turns a number into text: read the batches of each schema apart.
+    names = [name for name in fs.list_dirs(spark, path) if "=" in name]
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        found = pool.map(lambda name: _file_schema(spark, f"{path}/{name}"), names)
+        folders: dict[str, list[str]] = {}
+        for name, batch_schema in zip(names, found):
+            if batch_schema is not None:
+                folders.setdefault(batch_schema.json(), []).append(f"{path}/{name}")
+    parts = [reader.schema(T.StructType.fromJson(json.loads(text))).parquet(*batch) for text, batch in folders.items()]
+    whole = merged_schema([merged, *[part.schema for part in parts]])
+    whole = T.StructType([f for f in whole.fields if f.name in merged.names]
+                         + [f for f in whole.fields if f.name not in merged.names])
+    return reduce(DataFrame.unionByName, [conform(part, whole) for part in parts])
+
+
+def _file_schema(spark: SparkSession, batch_dir: str) -> T.StructType | None:
+    """The columns in the data files of one batch, None without files."""
+    if not fs.has_data_files(spark, batch_dir):
+        return None
+    return spark.read.option("recursiveFileLookup", "true").parquet(batch_dir).schema
 
 
 def declared_columns(declared: Mapping[str, str], db_engine: str) -> list[tuple[str, str]]:
