@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.layout import split_points
 
 
@@ -35,7 +34,7 @@ def hot_keys(df: DataFrame, column: str, threshold: float = 0.05, support: float
     total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     if not total:
         return df.sparkSession.createDataFrame([], f"{column} bigint, share double")
-    counts = (df.select(column).join(bounded_broadcast(candidates), column, "left_semi")
+    counts = (df.select(column).join(F.broadcast(candidates), column, "left_semi")
               .groupBy(column).agg(F.count(F.lit(1)).alias("c")))
     return (counts.select(column, (F.col("c") / F.lit(total)).cast("double").alias("share"))
             .where(F.col("share") >= F.lit(threshold)))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.hashing import row_hash_expr
 from lakeloom.operators.history import same_content
-from lakeloom.operators.joins import bounded_broadcast
 from lakeloom.operators.merge import latest_per_key
 from lakeloom.session import ensure_checkpoint_dir
 
@@ -30,13 +29,12 @@ def late_rows(batches: DataFrame, key: str, stamp: str, mark: str) -> DataFrame:
     into a running "prior mark" over batches, and joined back; the raw rows
     are never sorted globally.
     """
-    ensure_checkpoint_dir(batches.sparkSession)
     versions = batches.select(key, stamp, mark).where(F.col(key).isNotNull()).dropDuplicates([key, stamp])
     per_batch = batches.groupBy(stamp).agg(F.max(mark).alias("__batch_max"))
     w = Window.orderBy(stamp).rowsBetween(Window.unboundedPreceding, -1)
-    # One small row per batch, materialised once for the size check and the join.
-    prior = per_batch.select(stamp, F.max("__batch_max").over(w).alias("prior_mark")).checkpoint(eager=True)
-    joined = versions.join(bounded_broadcast(prior), stamp, "inner")
+    # One small row per batch.
+    prior = per_batch.select(stamp, F.max("__batch_max").over(w).alias("prior_mark"))
+    joined = versions.join(prior, stamp, "inner")
     return (joined.where(F.col(mark).isNotNull() & F.col("prior_mark").isNotNull()
                          & (F.col(mark) <= F.col("prior_mark")))
             .select(key, stamp, mark, "prior_mark"))
@@ -50,11 +48,9 @@ def duplicate_rows(batches: DataFrame, report: Sequence[str]) -> DataFrame:
     with map-side combining; only rows of such pairs are then grouped by every
     column.  The raw zone is never shuffled whole.
     """
-    ensure_checkpoint_dir(batches.sparkSession)
-    # Materialised once: the size check and the join then both read the result.
     repeated = (batches.groupBy(*report).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1)
-                .drop("__n")).checkpoint(eager=True)
-    candidates = batches.join(bounded_broadcast(repeated), list(report), "left_semi")
+                .drop("__n"))
+    candidates = batches.join(repeated, list(report), "left_semi")
     counted = candidates.groupBy(*batches.columns).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1).select(*report, "copies")
 
@@ -78,14 +74,14 @@ def replayed_batches(batches: DataFrame, stamp: str) -> DataFrame:
     a = prints.select(F.col(stamp).alias("a"), "n", "fp")
     b = prints.select(F.col(stamp).alias("b"), "n", "fp")
     # Candidates and the candidate batches' rows are materialised once each:
-    # size checks, the exact comparison and the set sizes all read them.
+    # the exact comparison and the set sizes both read them.
     candidates = (a.join(b, ["n", "fp"]).where(F.col("b") < F.col("a")).select("a", "b", "n")
                   .checkpoint(eager=True))
     involved = candidates.select(F.col("a").alias(stamp)).union(candidates.select(F.col("b").alias(stamp)))
-    rows = (batches.join(bounded_broadcast(involved.distinct()), stamp, "left_semi").dropDuplicates()
+    rows = (batches.join(involved.distinct(), stamp, "left_semi").dropDuplicates()
             .checkpoint(eager=True))
     # Exact check: a candidate fails when some row of A has no equal row in B.
-    a_rows = rows.join(bounded_broadcast(candidates.select("a", "b")), rows[stamp] == F.col("a"))
+    a_rows = rows.join(candidates.select("a", "b"), rows[stamp] == F.col("a"))
     b_rows = rows.select(F.col(stamp).alias("__b"), *[F.col(f"`{c}`").alias(f"__r_{c}") for c in content])
     cond = [F.col("b") == F.col("__b")] + [F.col(f"`{c}`").eqNullSafe(F.col(f"__r_{c}")) for c in content]
     missing = a_rows.join(b_rows, cond, "left_anti").select("a", "b").distinct()
@@ -94,7 +90,7 @@ def replayed_batches(batches: DataFrame, stamp: str) -> DataFrame:
     size_a = sizes.select(F.col(stamp).alias("a"), F.col("size").alias("size_a"))
     size_b = sizes.select(F.col(stamp).alias("b"), F.col("size").alias("size_b"))
     confirmed = (candidates.join(missing, ["a", "b"], "left_anti")
-                 .join(bounded_broadcast(size_a), "a").join(bounded_broadcast(size_b), "b")
+                 .join(size_a, "a").join(size_b, "b")
                  .where(F.col("size_a") == F.col("size_b")))
     return confirmed.select(F.col("a").alias(stamp), F.col("b").alias("replay_of"),
                             F.col("size_a").cast("bigint").alias("row_count"))
@@ -122,15 +118,13 @@ def orphans(child: DataFrame, row_id: str, column: str, parent: DataFrame, paren
             table_name: str) -> DataFrame:
     """Rows of ``child`` whose non-NULL ``column`` matches no ``parent_key``.
 
-    The parent's keys are broadcast when their count is proven small, so the
-    (possibly skewed) child is never shuffled; otherwise a shuffled anti join
-    with AQE's skew handling.
+    The parent side is reduced to its keys, which Spark broadcasts when they
+    are few; otherwise AQE splits a skewed child in the shuffled join.
     """
     refs = child.select(F.col(row_id).alias("row_id"), F.col(column).alias("missing_id")).where(
         F.col("missing_id").isNotNull())
-    parent_keys = parent.select(F.col(parent_key).alias("missing_id")).where(F.col("missing_id").isNotNull())
-    keys = parent_keys.distinct()
-    missing = refs.join(bounded_broadcast(keys, proof=parent_keys), "missing_id", "left_anti")
+    keys = parent.select(F.col(parent_key).alias("missing_id"))
+    missing = refs.join(keys, "missing_id", "left_anti")
     return missing.select(F.lit(table_name).alias("table_name"), F.col("row_id").cast("bigint"),
                           F.lit(column).alias("column_name"), F.col("missing_id").cast("bigint"))
 

@@ -7,25 +7,20 @@ These replace what a table format's upsert does, with plain Spark plans:
   ``WindowGroupLimit``: each map task keeps only its local top row per key
   before the shuffle, so a hot key (one customer with a third of all rows)
   sends at most one row per map task instead of all of its rows.
-* :func:`upsert` merges a change set into a keyed target.  When the change
-  set's key count is proven small it is broadcast and the target is never
-  shuffled; otherwise both sides are shuffled once on the key in a full
-  outer join.  Keys are unique on both sides, so that join cannot skew.
+* :func:`upsert` merges a change set into a keyed target with plain joins on
+  the key alone.  Spark broadcasts the changes' keys when they are few, so a
+  daily refresh leaves a large view unshuffled, and shuffles both sides
+  otherwise.  Keys are unique on both sides, so no join can skew.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.session import ensure_checkpoint_dir
-
 ACTION = "action"
-# Change sets with at most this many keys are broadcast to every task.
-DEFAULT_BROADCAST_MAX_KEYS = 2_000_000
 
 
 def all_not_null(columns: Sequence[str]) -> Column:
@@ -64,21 +59,7 @@ def precombine(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     return latest_per_key(df, keys, list(order_by))
 
 
-def _key_count_at_most(df: DataFrame, keys: Sequence[str], bound: int) -> bool:
-    """True when ``df`` has at most ``bound`` rows; reads at most bound+1 per task."""
-    return df.select(*keys).limit(bound + 1).count() <= bound
-
-
-@dataclass(frozen=True)
-class UpsertPlan:
-    """How an upsert was executed, for logs and tests."""
-
-    broadcast: bool
-
-
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], with_action: bool = False,
-           broadcast_max_keys: int = DEFAULT_BROADCAST_MAX_KEYS,
-           plan: list[UpsertPlan] | None = None) -> DataFrame:
+def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], with_action: bool = False) -> DataFrame:
     """Merge ``changes`` into ``target``: changed keys are replaced, new ones inserted.
 
     Both frames must hold the same columns and at most one row per key
@@ -91,33 +72,11 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], with_acti
     missing = set(columns) ^ set(changes.columns)
     if missing:
         raise ValueError(f"target and changes differ in columns: {sorted(missing)}")
-    # The change set is read by the size check and by the merge: materialise
-    # it once (reliable checkpoint, usually small) rather than derive it twice.
-    ensure_checkpoint_dir(changes.sparkSession)
-    changes = changes.select(*columns).checkpoint(eager=True)
-    small = _key_count_at_most(changes, keys, broadcast_max_keys)
-    if plan is not None:
-        plan.append(UpsertPlan(broadcast=small))
-    if small:
-        change_keys = F.broadcast(changes.select(*keys))
-        kept = target.join(change_keys, keys, "left_anti")
-        if not with_action:
-            return kept.unionByName(changes)
-        matched = target.select(*keys).join(change_keys, keys, "left_semi").withColumn("__hit", F.lit(True))
-        applied = (changes.join(F.broadcast(matched), keys, "left")
-                   .withColumn(ACTION, F.when(F.col("__hit"), F.lit("updated")).otherwise(F.lit("inserted")))
-                   .drop("__hit"))
-        return kept.withColumn(ACTION, F.lit("kept")).unionByName(applied.select(*columns, ACTION))
-    t = target.withColumn("__t", F.lit(True)).alias("t")
-    c = changes.withColumn("__c", F.lit(True)).alias("c")
-    joined = t.join(c, keys, "full_outer")
-    has_change = F.col("c.__c").isNotNull()
-    out = [F.col(k) for k in keys] + [
-        F.when(has_change, F.col(f"c.`{n}`")).otherwise(F.col(f"t.`{n}`")).alias(n)
-        for n in columns if n not in keys
-    ]
-    if with_action:
-        out.append(F.when(has_change & F.col("t.__t").isNotNull(), F.lit("updated"))
-                   .when(has_change, F.lit("inserted")).otherwise(F.lit("kept")).alias(ACTION))
-    result = joined.select(*out)
-    return result.select(*columns, *([ACTION] if with_action else []))
+    change_keys = changes.select(*keys)
+    kept = target.join(change_keys, keys, "left_anti")
+    if not with_action:
+        return kept.unionByName(changes)
+    replaced = target.select(*keys).join(change_keys, keys, "left_semi").withColumn("__replaced", F.lit(True))
+    applied = changes.join(replaced, keys, "left").withColumn(
+        ACTION, F.when(F.col("__replaced"), F.lit("updated")).otherwise(F.lit("inserted")))
+    return kept.withColumn(ACTION, F.lit("kept")).unionByName(applied.select(*columns, ACTION))

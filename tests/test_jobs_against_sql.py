@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from lakeloom.jobs import config_reports as cr
+from lakeloom.jobs import customer_reports as cu
 from lakeloom.jobs import history_reports as hr
 from lakeloom.jobs import run_log_reports as rl
 from lakeloom.jobs import source_reports as sr
@@ -31,6 +32,8 @@ CASES = [
     (vw.raw_zone_compaction, vw.COMPACTED_RAW_ZONE_SQL),
     (vw.batch_date_range, vw.BATCHES_IN_DATE_RANGE_SQL),
     (vw.parquet_declared_scan, vw.DECLARED_CUSTOMERS_SCAN_SQL),
+    (cu.point_in_time_customer_join, cu.POINT_IN_TIME_CUSTOMERS_SQL),
+    (cu.customer_currency_load, cu.CUSTOMER_CURRENCY_SQL),
     (hr.scd2_history, hr.SCD2_HISTORY_SQL),
     (hr.as_of_snapshot, hr.AS_OF_VIEW_SQL),
     (hr.changed_rows_between_batches, hr.VERSION_CHANGES_SQL),

@@ -132,13 +132,3 @@ def test_salted_rebalance_keeps_rows(spark):
     out = rebalanced(df, ["part"])
     assert out.columns == ["id", "part"]
     assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.collect())
-
-
-def test_broadcast_only_under_a_proven_bound(spark):
-    from lakeloom.operators.joins import bounded_broadcast
-
-    small = spark.range(10)
-    assert "broadcast" in bounded_broadcast(small, 100)._jdf.queryExecution().logical().toString().lower()
-    big_proof = spark.range(1000)
-    kept = bounded_broadcast(small, 100, proof=big_proof)
-    assert "broadcast" not in kept._jdf.queryExecution().logical().toString().lower()

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 
 from lakeloom.jobs import config_reports, history_reports, run_log_reports, source_reports, views
-from lakeloom.operators.merge import UpsertPlan, latest_per_key, upsert
+from lakeloom.operators.merge import latest_per_key, upsert
 from lakeloom.sources.lake import batch_date_range, read_raw, read_table
 
 
@@ -37,20 +37,13 @@ def test_latest_per_key_limits_before_the_shuffle(spark, sf001):
     assert "Partial" in text and "WindowGroupLimit" in text, text
 
 
-def test_small_upsert_broadcasts_and_keeps_target_in_place(spark, sf001):
-    batches = read_table(spark, sf001, "customer_batches")
-    target = latest_per_key(batches, ["customer_id"], ["jdbc_extract_time"])
+def test_upsert_of_few_changes_leaves_the_target_unshuffled(spark, sf001):
+    target = read_table(spark, sf001, "customers")
     changes = target.limit(10)
-    used: list[UpsertPlan] = []
-    merged = upsert(target, changes, ["customer_id"], with_action=True, plan=used)
-    assert used == [UpsertPlan(broadcast=True)]
-    text = merged._jdf.queryExecution().optimizedPlan().toString()
-    assert "BROADCAST" in text.upper()
+    merged = upsert(target, changes, ["customer_id"])
+    plan = plan_of(merged)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert merged.count() == target.count()
-    used.clear()
-    big = upsert(target, changes, ["customer_id"], with_action=True, broadcast_max_keys=5, plan=used)
-    assert used == [UpsertPlan(broadcast=False)]
-    assert sorted(r.action for r in merged.collect()) == sorted(r.action for r in big.collect())
 
 
 def test_no_job_evaluates_python_row_by_row(spark, sf001):

@@ -26,8 +26,6 @@ def test_upsert_is_idempotent_and_keys_stay_unique(spark, target, changes):
     assert a == sorted(tuple(r) for r in twice.collect())
     assert len({r[0] for r in a}) == len(a)
     assert {r[0] for r in a} == {r[0] for r in target} | {r[0] for r in changes}
-    shuffled = sorted(tuple(r) for r in upsert(t, c, ["id"], broadcast_max_keys=0).collect())
-    assert shuffled == a
 
 
 @settings(max_examples=6, deadline=None)
