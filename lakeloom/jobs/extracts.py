@@ -10,24 +10,22 @@ goes to a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.functions.hashing import add_row_hash
 from lakeloom.functions.stamps import parse_run_time
 from lakeloom.jobs import DEFAULT_RUN_TIME, SOURCE_NAME, Tables
-from lakeloom.operators.quality import quarantine_rules, with_reasons
+from lakeloom.operators.quality import quarantine_rules
 from lakeloom.plans.backfill import backfill, chunks_frame
 from lakeloom.plans.config import table_specs
 from lakeloom.plans.extract import ExtractRun, batch_schema, raw_table_dir
 from lakeloom.plans.freshness import freshness
 from lakeloom.plans.ingest import ingest_source, outcomes_frame
 from lakeloom.plans.runlog import RunLog
-from lakeloom.session import new_work_dir
-from lakeloom.sinks.raw import write_batch
-from lakeloom.sources.readers import FolderTableReader
+from lakeloom.session import new_work_dir, unique_name
+from lakeloom.sources.readers import FolderTableReader, ValidatingReader
 
 # Tables of one source ingested concurrently.
 PARALLEL_TABLES = 4
@@ -124,29 +122,21 @@ def validate_and_quarantine(spark: SparkSession, tables_dir: str, run_time=DEFAU
     from the quarantine folder.
     """
     work = new_work_dir(spark, "validate")
-    spec = table_spec(spark, tables_dir, "public.purchases")
-    purchases = Tables(spark, tables_dir).purchases
+    spec = replace(table_spec(spark, tables_dir, "public.purchases"), extract_type="FE")
     partition = spec.extract_s3_partitions[0] if spec.extract_s3_partitions else "region"
-    # The rules (JSON parsing above all) run once; both outputs read the tagged
-    # rows, which Spark can recompute from the source if an executor is lost.
-    tagged = with_reasons(purchases, quarantine_rules("updated_at", partition, "attributes")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = tagged.where(F.size("reasons") > 0)
-    stamp = parse_run_time(run_time).strftime("%Y-%m-%d_%H-%M-%S")
-    log = RunLog(spark, f"{work}/run_log")
-    columns = list(clean.columns)
-    landed = write_batch(clean, raw_table_dir(f"{work}/raw", spec), "jdbc_extract_time", stamp,
-                         spec.extract_s3_partitions,
-                         prepare=lambda d: add_row_hash(d.withColumn("jdbc_extract_time", F.lit(stamp)), columns))
-    quarantine_dir = f"{work}/quarantine/{spec.source}"
-    bad.withColumn("jdbc_extract_time", F.lit(stamp)).write.mode("overwrite").parquet(quarantine_dir)
-    tagged.unpersist()
-    quarantined = spark.read.parquet(quarantine_dir)
-    log.log(spec.source, 1, None, None, spec.hwm_col_name, spec.hwm_column_type, "FE", successful=True,
-            metadata={"row_count": landed.row_count, "quarantined": quarantined.count(), "batch": stamp},
-            at=parse_run_time(run_time))
-    return quarantined.select("sale_id", F.explode("reasons").alias("reason"))
+    rules = quarantine_rules("updated_at", partition, "attributes")
+    reader = ValidatingReader(FolderTableReader(tables_dir), rules)
+    run = ExtractRun(spark, spec, reader, f"{work}/raw", RunLog(spark, f"{work}/run_log"), run_time,
+                     log_time=parse_run_time(run_time))
+    plan = run.begin()
+    counted = Observation(unique_name("quarantined"))
+    quarantine_dir = f"{work}/quarantine/{spec.source}/{run.stamp_column}={plan.stamp}"
+    (reader.rejected(spark, spec).observe(counted, F.count(F.lit(1)).alias("n"))
+     .write.mode("overwrite").parquet(quarantine_dir))
+    run.land()
+    run.notes = {"quarantined": counted.get["n"]}
+    run.commit()
+    return spark.read.parquet(quarantine_dir).select("sale_id", F.explode("reasons").alias("reason"))
 
 
 # Reference SQL (DuckDB dialect) of the quarantine reasons, used to test them.

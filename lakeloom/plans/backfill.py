@@ -3,30 +3,29 @@
 Chunk ``k`` reads ``(m_k, m_k + step]`` of the mark column and then moves
 the mark to ``m_k + step``, until the mark passes the greatest value.  Each
 chunk is its own run in the log (``N`` before, ``Y`` with its row count
-after) and its own batch folder, stamped with the chunk's end, so a stopped
-backfill resumes from the last logged mark and a retried chunk replaces its
-folder instead of adding a copy.
-
-Rather than one Spark job per chunk, up to ``chunks_per_job`` consecutive
-chunks are landed by one write (the source is scanned once per group), and
-per-chunk row counts are observed during that write.
+after) and its own batch folder, stamped with the chunk's end.  A few chunks
+land at the same time, but their successes are logged in order: a stopped
+backfill resumes from the last logged mark, and a chunk that had landed
+without being logged replaces its folder instead of adding a copy.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.hashing import add_row_hash
 from lakeloom.functions.stamps import format_stamp, parse_run_time
+from lakeloom.operators.watermarks import watermark_bounded
 from lakeloom.plans.runlog import RunLog
-from lakeloom.session import unique_name
-from lakeloom.sinks.raw import MAX_RECORDS_PER_FILE, rebalanced, with_exact_copies
+from lakeloom.sinks.raw import write_batch
 
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
+MARK_TYPE = "TimestampType"
 
 
 @dataclass(frozen=True)
@@ -36,69 +35,40 @@ class Chunk:
     row_count: int
 
 
-def _ts(text: str) -> dt.datetime:
-    return parse_run_time(text)
-
-
 def backfill(spark: SparkSession, source: DataFrame, source_id: str, mark_column: str, table_dir: str,
              run_log: RunLog, start_mark: str, step: dt.timedelta = dt.timedelta(days=1),
-             partition_columns: tuple[str, ...] = (), chunks_per_job: int = 62,
+             partition_columns: tuple[str, ...] = (), parallel_chunks: int = 8,
              stamp_column: str = "jdbc_extract_time", max_chunks: int | None = None) -> list[Chunk]:
     """Land ``source`` chunk by chunk from ``start_mark`` (or the logged mark)."""
-    state = run_log.latest(source_id)
-    seq = state.seq if state else 0
-    # Resume after the last chunk that logged success; chunks logged N only
-    # (a stop during their write) are landed again, replacing their folders.
-    success = run_log.latest_success(source_id)
-    mark = _ts(success.lwm_value) if success is not None and success.lwm_value else _ts(start_mark)
+    state, success = run_log.latest(source_id), run_log.latest_success(source_id)
+    first_seq = state.seq + 1 if state else 1
+    mark = parse_run_time(success.lwm_value if success is not None and success.lwm_value else start_mark)
     top = source.agg(F.max(mark_column)).first()[0]
-    done: list[Chunk] = []
+    starts = []
+    while top is not None and mark < top and (max_chunks is None or len(starts) < max_chunks):
+        starts.append(mark)
+        mark += step
     columns = list(source.columns)
-    while top is not None and mark < top and (max_chunks is None or len(done) < max_chunks):
-        group = []
-        while len(group) < chunks_per_job and mark < top:
-            group.append((mark, mark + step))
-            mark = mark + step
-        pending = []
-        for start, end in group:
-            seq += 1
-            pending.append(run_log.entry(source_id, seq, start.strftime(TS_FORMAT), end.strftime(TS_FORMAT),
-                                         mark_column, "TimestampType", "PE", successful=False,
-                                         metadata={"row_count": -1, "batch": format_stamp(end)}, at=end))
-        run_log.append(pending)
-        lo, hi = group[0][0], group[-1][1]
-        c = F.col(mark_column)
-        mark_type = source.schema[mark_column].dataType
-        rows = source.where((c > F.lit(lo.strftime(TS_FORMAT)).cast(mark_type))
-                            & (c <= F.lit(hi.strftime(TS_FORMAT)).cast(mark_type)))
-        # Chunk end of each row: the smallest lo + k*step at or above its mark,
-        # in exact integer microseconds and free of the session time zone.
-        step_us = int(step.total_seconds()) * 1_000_000
-        lo_lit = F.lit(lo.strftime(TS_FORMAT)).cast(mark_type)
-        d = F.timestamp_diff("MICROSECOND", lo_lit, c)
-        rem = F.pmod(d, F.lit(step_us))
-        k = ((d - rem) / F.lit(step_us)).cast("long") + F.when(rem > 0, F.lit(1)).otherwise(F.lit(0))
-        chunk_end = F.timestamp_add("MICROSECOND", k * F.lit(step_us), lo_lit)
-        stamped = rows.withColumn(stamp_column, F.date_format(chunk_end, "yyyy-MM-dd_HH-mm-ss"))
-        # Rebalance first so hashing and writing run in parallel, hot chunks split by AQE.
-        batch = add_row_hash(rebalanced(stamped, [stamp_column, *partition_columns], salt_buckets=1), columns)
-        obs = Observation(unique_name(f"backfill_{seq}"))
-        metrics = [F.count(F.when(F.col(stamp_column) == F.lit(format_stamp(end)), 1)).alias(f"c{i}")
-                   for i, (_, end) in enumerate(group)]
-        observed = with_exact_copies(batch.observe(obs, *metrics), partition_columns)
-        (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", str(MAX_RECORDS_PER_FILE))
-         .partitionBy(stamp_column, *partition_columns).parquet(table_dir))
-        counts = obs.get
-        finished = []
-        for i, (start, end) in enumerate(group):
-            n = int(counts.get(f"c{i}", 0))
-            seq += 1
-            finished.append(run_log.entry(source_id, seq, end.strftime(TS_FORMAT), None, mark_column,
-                                          "TimestampType", "PE", successful=True,
-                                          metadata={"row_count": n, "batch": format_stamp(end)}, at=end))
-            done.append(Chunk(start, end, n))
-        run_log.append(finished)
+
+    def log(seq: int, low: dt.datetime, high: dt.datetime | None, end: dt.datetime, row_count: int) -> None:
+        run_log.log(source_id, seq, low.strftime(TS_FORMAT), high and high.strftime(TS_FORMAT), mark_column, MARK_TYPE,
+                    "PE", successful=row_count >= 0, metadata={"row_count": row_count, "batch": format_stamp(end)})
+
+    def land(numbered: tuple[int, dt.datetime]) -> Chunk:
+        i, start = numbered
+        end = start + step
+        log(first_seq + 2 * i, start, end, end, -1)
+        rows = watermark_bounded(source, mark_column, MARK_TYPE, start.strftime(TS_FORMAT), end.strftime(TS_FORMAT))
+        landed = write_batch(
+            rows, table_dir, stamp_column, format_stamp(end), partition_columns,
+            prepare=lambda df: add_row_hash(df.withColumn(stamp_column, F.lit(format_stamp(end))), columns))
+        return Chunk(start, end, landed.row_count)
+
+    done: list[Chunk] = []
+    with ThreadPoolExecutor(max_workers=parallel_chunks) as pool:
+        for i, chunk in enumerate(pool.map(land, enumerate(starts))):
+            log(first_seq + 2 * i + 1, chunk.end, None, chunk.end, chunk.row_count)
+            done.append(chunk)
     return done
 
 

@@ -92,14 +92,10 @@ class RunLog:
         self.path = path.rstrip("/")
         self.seed = seed.select(*LOG_COLUMNS) if seed is not None else None
 
-    def _marker(self) -> str:
-        return f"{self.path}/{self.COMPACTED}/_compacted_upto"
-
     def _live_entries(self) -> list[str]:
         """Entry files not yet folded into the compacted Parquet."""
-        upto = (fs.read_text(self.spark, self._marker()) or "").strip()
         entries = f"{self.path}/{self.ENTRIES}"
-        return [f"{entries}/{n}" for n in fs.list_files(self.spark, entries) if n > upto]
+        return [f"{entries}/{n}" for n in fs.list_files(self.spark, entries)]
 
     def frame(self) -> DataFrame:
         parts = []
@@ -141,17 +137,18 @@ class RunLog:
     def compact(self) -> int:
         """Fold live JSON entries into one Parquet file; returns how many.
 
-        Nothing is deleted: a marker records the last folded entry and readers
-        skip entries up to it.  A crash before the marker is written folds the
-        same entries again later, leaving identical copies, which every
-        reader of the log tolerates.
+        Exactly the folded entries are emptied afterwards, so one that lands
+        meanwhile stays.  A crash before that folds the same entries again
+        later, leaving identical copies, which every reader of the log
+        tolerates.
         """
         live = self._live_entries()
         if not live:
             return 0
         (self.spark.read.schema(LOG_SCHEMA).json(live).coalesce(1).write.mode("append")
          .parquet(f"{self.path}/{self.COMPACTED}"))
-        fs.write_text(self.spark, self._marker(), live[-1].rsplit("/", 1)[-1])
+        for entry in live:
+            fs.write_text(self.spark, entry, "")
         return len(live)
 
     @staticmethod
@@ -290,8 +287,8 @@ def volume_anomalies(log: DataFrame, z_threshold: float = 3.5, min_runs: int = 5
     median absolute deviation (MAD) of landed counts.  A run is flagged when
     its robust z-score ``0.6745 * (count - median) / MAD`` exceeds the
     threshold in either direction; with a MAD of 0 any count off the median
-    is flagged.  Sources with fewer than ``min_runs`` successful runs have no
-    normal yet and are not judged.  Medians come from ``percentile_approx``,
+    is flagged.  Runs of sources with fewer than ``min_runs`` successful runs have
+    no normal yet: they are listed with the direction ``not judged``.  Medians come from ``percentile_approx``,
     so per-source state stays a small sketch however long the log grows.
     """
     runs = distinct_runs(log.where(F.col("extract_successful") == "Y")).select(
@@ -308,9 +305,11 @@ def volume_anomalies(log: DataFrame, z_threshold: float = 3.5, min_runs: int = 5
     z = F.when(F.col("mad_rows") > 0, F.lit(0.6745) * dev / F.col("mad_rows").cast("double")) \
         .when(dev == 0, F.lit(0.0)) \
         .otherwise(F.when(dev > 0, F.lit(float("inf"))).otherwise(F.lit(float("-inf"))))
-    return (scored.withColumn("robust_z", z)
-            .where((F.col("n_runs") >= min_runs) & (F.abs(F.col("robust_z")) > F.lit(z_threshold)))
+    judged = F.col("n_runs") >= min_runs
+    return (scored.withColumn("robust_z", F.when(judged, z))
+            .where(~judged | (F.abs(F.col("robust_z")) > F.lit(z_threshold)))
             .select("source", "seq", "extract_type", "updated_at", "row_count",
                     F.col("median_rows").cast("bigint").alias("median_rows"),
                     F.col("mad_rows").cast("bigint").alias("mad_rows"), "robust_z",
-                    F.when(F.col("robust_z") > 0, F.lit("high")).otherwise(F.lit("low")).alias("direction")))
+                    F.when(~judged, F.lit("not judged")).when(F.col("robust_z") > 0, F.lit("high"))
+                    .otherwise(F.lit("low")).alias("direction")))

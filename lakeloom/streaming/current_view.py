@@ -1,13 +1,9 @@
 """A current view kept up to date from a stream of raw batch rows.
 
-The view is stored merge-on-read: a base snapshot plus one *segment* per
-micro-batch holding that micro-batch's newest row per key.  Writing a
-micro-batch costs only its own rows (a replayed micro-batch overwrites its
-own segment folder, so replays are harmless), and readers merge base and
-segments with the same newest-stamp-wins reduction, so a row that arrives
-late, after a newer version of its key, never wins.  Every
-``compact_every`` micro-batches the merged view is written as a new base
-snapshot, which bounds how many segments a reader has to merge.
+Every micro-batch adds its newest row per key to one Parquet table, in a folder
+of its own, so a replayed micro-batch overwrites itself.  Reading the view
+takes the newest row per key of that table: a row that arrives after a newer
+version of its key never wins.
 """
 
 from __future__ import annotations
@@ -15,105 +11,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeloom.functions.keys import PARTITION_KEY, composite_key_expr
 from lakeloom.operators.columns import lowercase_columns
 from lakeloom.operators.merge import latest_per_key
 from lakeloom.sinks import fs
-from lakeloom.sinks.views import ViewStore
 
-SEGMENTS = "segments"
-DEFAULT_COMPACT_EVERY = 20
-
-
-def view_rows(batch: DataFrame, keys: Sequence[str], partition_key: Sequence[str] | None = None) -> DataFrame:
-    """Lower-cased columns plus ``partition_key``, NULL keys rejected."""
-    lowered = lowercase_columns(batch)
-    key_cols = [k.lower() for k in keys]
-    cond = F.lit(True)
-    for k in key_cols:
-        cond = cond & F.col(k).isNotNull()
-    parts = [c.lower() for c in (partition_key or keys)]
-    return lowered.where(cond).withColumn(PARTITION_KEY, composite_key_expr(parts))
-
-
-class SegmentedView:
-    """Base snapshot plus per-micro-batch segments, merged when read."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], order: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = [k.lower() for k in keys]
-        self.order = order.lower()
-        self.base = ViewStore(spark, f"{self.root}/base")
-
-    @property
-    def segments_dir(self) -> str:
-        return f"{self.root}/{SEGMENTS}"
-
-    def append(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch's newest rows per key as segment ``batch_id``."""
-        changes.write.mode("overwrite").parquet(f"{self.segments_dir}/{batch_id:020d}")
-
-    def _live_segments(self) -> list[str]:
-        snap = self.base.latest()
-        covered = (snap.covered_stamp or "") if snap is not None else ""
-        names = [n for n in fs.list_dirs(self.spark, self.segments_dir) if n > covered]
-        return [f"{self.segments_dir}/{n}" for n in names
-                if fs.exists(self.spark, f"{self.segments_dir}/{n}/_SUCCESS")]
-
-    def read(self) -> DataFrame | None:
-        base = self.base.read()
-        live = self._live_segments()
-        if base is None and not live:
-            return None
-        parts = [base] if base is not None else []
-        if live:
-            schema = base.schema if base is not None else self.spark.read.parquet(live[0]).schema
-            parts.append(self.spark.read.schema(schema).parquet(*live))
-        merged = parts[0]
-        for p in parts[1:]:
-            merged = merged.unionByName(p)
-        return latest_per_key(merged, self.keys, [self.order]) if live else merged
-
-    def compact(self) -> None:
-        """Write the merged view as a new base covering every committed segment."""
-        live = self._live_segments()
-        if not live:
-            return
-        merged = self.read()
-        last = live[-1].rsplit("/", 1)[-1]
-        self.base.write(merged, f"c{last}", meta={"covered_stamp": last})
+MICRO_BATCH = "micro_batch"
 
 
 def merge_batches(view_root: str, keys: Sequence[str], order: str = "jdbc_extract_time",
-                  partition_key: Sequence[str] | None = None, compact_every: int = DEFAULT_COMPACT_EVERY):
-    """A ``foreachBatch`` function adding each micro-batch to the view."""
-    key_cols = [k.lower() for k in keys]
-
+                  partition_key: Sequence[str] | None = None):
+    """A ``foreachBatch`` function adding each micro-batch to the view; rows with a NULL key are left out."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        view = SegmentedView(batch.sparkSession, view_root, keys, order)
-        changes = latest_per_key(view_rows(batch, keys, partition_key), key_cols, [order.lower()])
-        view.append(changes, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            view.compact()
+        newest = latest_per_key(lowercase_columns(batch), [k.lower() for k in keys], [order.lower()])
+        key = composite_key_expr([c.lower() for c in (partition_key or keys)])
+        newest.withColumn(PARTITION_KEY, key).write.mode("overwrite").parquet(f"{view_root}/{MICRO_BATCH}={batch_id}")
 
     return merge
 
 
 def start_current_view(stream: DataFrame, view_root: str, checkpoint: str, keys: Sequence[str],
                        order: str = "jdbc_extract_time", partition_key: Sequence[str] | None = None,
-                       available_now: bool = True, processing_time: str | None = None,
-                       compact_every: int = DEFAULT_COMPACT_EVERY):
-    writer = (stream.writeStream.foreachBatch(merge_batches(view_root, keys, order, partition_key, compact_every))
+                       processing_time: str | None = None):
+    """Start maintaining the view; without ``processing_time`` it stops once all rows at hand are in."""
+    writer = (stream.writeStream.foreachBatch(merge_batches(view_root, keys, order, partition_key))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(processingTime=processing_time) if processing_time else \
-        writer.trigger(availableNow=available_now) if available_now else writer
-    return writer.start()
+    return (writer.trigger(processingTime=processing_time) if processing_time
+            else writer.trigger(availableNow=True)).start()
 
 
 def read_current_view(spark: SparkSession, view_root: str, keys: Sequence[str],
                       order: str = "jdbc_extract_time") -> DataFrame | None:
-    """The merged current view of a streaming view folder."""
-    return SegmentedView(spark, view_root, keys, order).read()
+    """The newest row per key, None before the first micro-batch."""
+    if not fs.has_data_files(spark, view_root):
+        return None
+    return latest_per_key(spark.read.parquet(view_root).drop(MICRO_BATCH), [k.lower() for k in keys], [order.lower()])

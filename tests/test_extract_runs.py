@@ -4,6 +4,8 @@ between writing a batch and logging success, on small frames."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
 import tempfile
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeloom.plans.config import TableSpec
 from lakeloom.plans.extract import ExtractRun
 from lakeloom.plans.runlog import RunLog
+from lakeloom.sinks import fs
 from lakeloom.sources.lake import read_raw
 
 
@@ -153,7 +156,12 @@ def test_run_log_compaction_keeps_every_answer(spark, lake):
     assert log.compact() == 3
     assert sorted(tuple(r) for r in log.frame().collect()) == before
     assert log.compact() == 0
+    name = sorted(os.listdir(f"{log.path}/entries"))[0]
+    late = log.entry("db.t", 0, "0", None, "id", "LongType", "PE", False, {"row_count": -1})
+    # An entry of a machine whose clock is behind, written while the log was compacted.
+    fs.write_text(spark, f"{log.path}/entries/0{name[:-5]}-late.json", json.dumps(vars(late)) + "\n")
+    assert log.frame().count() == 4
     log.append(entries[3:])
     assert log.latest("db.t").seq == 5
     assert log.latest_success("db.t").seq == 4
-    assert log.frame().count() == 5
+    assert log.frame().count() == 6

@@ -22,10 +22,10 @@ def test_backfill_lands_every_row_once_and_resumes(spark, tiny):
     root = tempfile.mkdtemp(prefix="lakeloom-backfill-")
     log = RunLog(spark, f"{root}/log")
     first = backfill(spark, purchases, "s.public.purchases", "updated_at", f"{root}/raw", log,
-                     "2023-12-31 00:00:00", partition_columns=("region",), chunks_per_job=7, max_chunks=20)
-    assert len(first) == 21  # whole groups of 7 run before the limit is checked again
+                     "2023-12-31 00:00:00", partition_columns=("region",), max_chunks=3)
+    assert len(first) == 3
     rest = backfill(spark, purchases, "s.public.purchases", "updated_at", f"{root}/raw", log,
-                    "2023-12-31 00:00:00", partition_columns=("region",), chunks_per_job=40)
+                    "2023-12-31 00:00:00", partition_columns=("region",))
     chunks = first + rest
     starts = [c.start for c in chunks]
     assert starts == sorted(starts) and len(set(starts)) == len(starts)
@@ -120,6 +120,8 @@ def test_volume_anomaly_flags_a_spike(spark):
     log = spark.createDataFrame(rows, LOG_SCHEMA)
     flagged = [(r.seq, r.direction) for r in run_log_reports.runlog.volume_anomalies(log).collect()]
     assert flagged == [(30, "high")]
+    few = log.where("seq <= 6")  # three runs are no normal yet
+    assert [r.direction for r in run_log_reports.runlog.volume_anomalies(few).collect()] == ["not judged"] * 3
 
 
 def _expected_batch(spark, folder, table, source, column, mark_type, lwm_config, reingest=False, full=False):

@@ -15,7 +15,7 @@ from lakeloom.operators.merge import latest_per_key
 from lakeloom.plans.runlog import latest_state
 from lakeloom.sinks.views import ViewStore
 from lakeloom.sources.lake import read_raw, read_table
-from lakeloom.streaming.current_view import read_current_view, start_current_view
+from lakeloom.streaming.current_view import merge_batches, read_current_view, start_current_view
 from lakeloom.streaming.ingest import BatchStamps, start_ingest
 from lakeloom.streaming.run_monitor import STATE_COLUMNS, start_monitor
 
@@ -75,16 +75,15 @@ def test_current_view_ignores_late_older_rows(spark, tiny):
     batches = read_table(spark, tiny, "customer_batches")
     expected = latest_per_key(batches, ["customer_id"], ["jdbc_extract_time"]).withColumn(
         "partition_key", F.col("customer_id").cast("string"))
-    for compact_every in (0, 2):
-        work = tempfile.mkdtemp(prefix="lakeloom-stream-view-")
-        split_into_files(batches, f"{work}/in", "customer_batches", 5, "jdbc_extract_time", descending=True)
-        q = start_current_view(stream_of(spark, f"{work}/in", "customer_batches", batches.schema), f"{work}/view",
-                               f"{work}/ckpt", ["customer_id"], compact_every=compact_every)
-        q.awaitTermination()
-        view = read_current_view(spark, f"{work}/view", ["customer_id"])
-        assert view.count() == expected.count()
-        assert view.select(*expected.columns).exceptAll(expected).count() == 0
-        assert (ViewStore(spark, f"{work}/view/base").latest() is not None) == bool(compact_every)
+    work = tempfile.mkdtemp(prefix="lakeloom-stream-view-")
+    split_into_files(batches, f"{work}/in", "customer_batches", 5, "jdbc_extract_time", descending=True)
+    stream = stream_of(spark, f"{work}/in", "customer_batches", batches.schema)
+    start_current_view(stream, f"{work}/view", f"{work}/ckpt", ["customer_id"]).awaitTermination()
+    merge_batches(f"{work}/view", ["customer_id"])(batches.limit(50), 0)  # a replay replaces its own rows only
+    merge_batches(f"{work}/view", ["customer_id"])(batches, 0)
+    view = read_current_view(spark, f"{work}/view", ["customer_id"])
+    assert view.count() == expected.count()
+    assert view.select(*expected.columns).exceptAll(expected).count() == 0
 
 
 def test_run_monitor_keeps_greatest_seq(spark, tiny):
