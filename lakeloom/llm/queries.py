@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.llm import (
+    language_id,
     line_templates,
     packing,
     piece_codec,
     quality_rules,
     repeated_bytes,
     repeated_words,
+    reversed_search,
     secret_scan,
     shingle_join,
     toxicity,
@@ -109,3 +111,17 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without strings of 400 bytes or more that also stand elsewhere."""
     rows = repeated_bytes.remove_repeats(read_table(spark, tables_dir, "documents"))
     return rows.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the documents is held out of training."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.train(language_id.labelled_sample(documents, documents.where(~held_out)))
+    found = language_id.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_of_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return reversed_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
