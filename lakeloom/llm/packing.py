@@ -15,47 +15,87 @@ import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from lakeloom.llm.wordtable import ChunkTable, slices
+from lakeloom.llm.wordtable import ChunkTable, slices, worker_table
 
-# Words the tokenizer reads as one run of letters, perhaps with stops after it.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]*)")
+# A stop after a word begins a token of its own, unless other signs stand before it.
+_STOP_IN_SIGNS = re.compile("[^ \\nA-Za-z0-9À-ÖØ-öø-ÿ][.,]")
+_STOP_AFTER_WORD = re.compile("(?<=[A-Za-z0-9À-ÖØ-öø-ÿ])(?=[.,])")
+# Words the tokenizer reads as one run of letters.
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Byte-level vocabularies write bytes that cannot be printed as letters from 256 on.
 _UNPRINTED = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
-@lru_cache(maxsize=2)
 def _table(tokenizer_file: str) -> ChunkTable:
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    stops: dict[str, list[int]] = {"": []}
-
-    def encode(words: list[str]) -> list[list[int]]:
-        out: list = [None] * len(words)
-        other = []
-        for i, word in enumerate(words):
-            if plain := _PLAIN.fullmatch(word):
-                letters, stop = plain.groups()
-                if stop not in stops:
-                    stops[stop] = tokenizer.encode(stop, add_special_tokens=False).ids
-                out[i] = [t.id for t in tokenizer.model.tokenize(
-                    letters.lower().encode().decode("latin-1").translate(_UNPRINTED))] + stops[stop]
-            else:
-                other.append(i)
-        for i, coded in zip(other, tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False), strict=True):
-            out[i] = coded.ids
+    # Plain words need no normalising and no search for token borders: all new ones are read as one text.
+    words_only = Tokenizer.from_file(tokenizer_file)
+    words_only.normalizer, words_only.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        out: list = [None] * len(chunks)
+        plain = [i for i, chunk in enumerate(chunks) if _PLAIN.fullmatch(chunk)]
+        if plain:
+            spelled = " ".join([chunks[i] for i in plain]).lower().encode().decode("latin-1").translate(_UNPRINTED)
+            read = words_only.encode_batch_fast([spelled.replace(chr(_UNPRINTED[32]), " ")], add_special_tokens=False)
+            ids = np.array(read[0].ids, np.int32)
+            ends = 4 * (np.flatnonzero(ends_word[ids]) + 1)
+            packed = ids.tobytes()
+            for i, a, b in zip(plain, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+                out[i] = packed[a:b]
+        other = [i for i, ids in enumerate(out) if ids is None]
+        for i, coded in zip(other, tokenizer.encode_batch_fast([chunks[i] for i in other], add_special_tokens=False), strict=True):
+            out[i] = np.array(coded.ids, np.int32).tobytes()
         return out
 
     return ChunkTable(encode)
 
 
+def _evened(text: str | None) -> str:
+    """A text whose blanks separate what the tokenizer reads one by one, written alike where it makes no difference.
+
+    It drops white space, never joins tokens across it, and reads all letters in
+    lower case.  Beyond Latin-1 that is left to it, as some letters depend on
+    their neighbours.
+    """
+    text = text or ""
+    try:
+        text.encode("latin-1")
+        text = text.lower()
+    except UnicodeEncodeError:
+        pass
+    if _STOP_IN_SIGNS.search(text):
+        text = _STOP_AFTER_WORD.sub(" ", text)
+    else:
+        text = text.replace(".", " .").replace(",", " ,")
+    return text.replace("\n", " ")
+
+
+def _token_ids(texts: list[str | None], table: ChunkTable) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in one array, and where each text begins."""
+    split = pc.split_pattern(pa.array([_evened(x) for x in texts], pa.string()), " ")
+    words = split.flatten().dictionary_encode()
+    coded = table.each(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+    held = np.frombuffer(b"".join(coded), np.int32)
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+    word = words.indices.to_numpy()
+    lengths = sizes[word]
+    ends = np.cumsum(lengths)
+    ids = held[np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends + lengths, lengths)]
+    return ids, np.append(0, ends)[split.offsets.to_numpy()]
+
+
 def token_pieces(df: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenize documents and cut those over ``capacity`` tokens.
 
@@ -66,11 +106,11 @@ def token_pieces(df: DataFrame, tokenizer_file: str, capacity: int = 4096, end_i
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end, step = _table(tokenizer_file), end_id.to_bytes(4, "little"), 4 * capacity
+        table, end, step = worker_table(tokenizer_file, _table), end_id.to_bytes(4, "little"), 4 * capacity
         for whole in batches:
             for batch in slices(whole, "text", 1 << 20):
-                # The tokenizer drops white space and never joins tokens across it.
-                coded = table.ids([(x or "").replace("\n", " ").split(" ") for x in batch.column("text").to_pylist()])
+                ids, begins = _token_ids(batch.column("text").to_pylist(), table)
+                coded = [ids[a:b].tobytes() for a, b in zip(begins[:-1].tolist(), begins[1:].tolist(), strict=True)]
                 rows = [(d, at // step, at // 4, (ids + end)[at:at + step])
                         for d, ids in zip(batch.column("doc_id").to_pylist(), coded, strict=True)
                         for at in range(0, len(ids) + 4, step)]

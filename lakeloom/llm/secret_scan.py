@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.wordtable import slices
+from lakeloom.llm.wordtable import free_tables, slices
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -77,6 +77,7 @@ def train(df: DataFrame) -> RandomStringModel:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_tables()
         counts = np.zeros((2, _SIZE * _SIZE), np.int64)
         for whole in batches:
             for batch in slices(whole, "text", 1 << 20):
@@ -113,6 +114,7 @@ def scan(df: DataFrame, model: RandomStringModel) -> DataFrame:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_tables()
         for batch in batches:
             found = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in model.spans(x or "")]
                      for x in batch.column("text").to_pylist()]
@@ -135,6 +137,7 @@ def redact(df: DataFrame, model: RandomStringModel, mark: str = "<secret>") -> D
         return "".join([*parts, text[at:]]) if parts else text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_tables()
         for batch in batches:
             texts = pa.array([clean(x) for x in batch.column("text").to_pylist()], pa.string())
             yield batch.set_column(place, batch.schema.field(place), texts)

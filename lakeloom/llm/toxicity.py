@@ -20,6 +20,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.llm.wordtable import free_tables
+
 _WORD = re.compile(r"[^\W\d_]{4,}")
 # Bytes a window must save with the toxic dictionary to be counted, loosest first.
 LEVELS = (3, 5, 7, 9)
@@ -86,6 +88,7 @@ def _with_features(df: DataFrame, model: ToxicityModel) -> DataFrame:
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_tables()
         for batch in batches:
             found = pa.array([model.features(x) for x in batch.column("text").to_pylist()], pa.list_(pa.float64()))
             rest = batch.select(names)
@@ -151,6 +154,7 @@ def keep(df: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The rows of ``df`` whose ``text`` scores under ``limit``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_tables()
         for batch in batches:
             if batch.num_rows:
                 found = np.array([model.features(x) for x in batch.column("text").to_pylist()])

@@ -8,6 +8,7 @@ put together by lookup.
 
 from __future__ import annotations
 
+import gc
 from array import array
 from collections.abc import Callable, Iterable
 
@@ -19,12 +20,12 @@ import pyarrow.compute as pc
 class ChunkTable:
     """Maps chunks to their ids, held as packed 32-bit integers.
 
-    ``encode`` turns a list of chunks into a list of id lists.  Once the table
+    ``encode`` turns a list of chunks into a list of id lists, plain or packed.  Once the table
     holds ``max_chunks``, those not used lately make room for new ones, which
     bounds its memory and never changes a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], max_chunks: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int] | bytes]], max_chunks: int = 600_000):
         self._encode = encode
         self._max_chunks = max_chunks
         self._ids: dict[str, bytes] = {}
@@ -32,16 +33,48 @@ class ChunkTable:
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The joined ids of each text, given as its list of chunks."""
+        self._learn(set().union(*texts))
+        find = self._ids.__getitem__
+        return [b"".join(map(find, chunks)) for chunks in texts]
+
+    def each(self, chunks: list[str]) -> list[bytes]:
+        """The ids of each chunk, given once each."""
+        found = list(map(self._ids.get, chunks))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            self._learn({chunks[i] for i in missing})
+            for i in missing:
+                found[i] = self._ids[chunks[i]]
+        return found
+
+    def _learn(self, chunks: set[str]) -> None:
         if len(self._ids) > self._max_chunks // 2:
             self._ids, self._older = {}, self._ids
-        missing = set().union(*texts).difference(self._ids)
+        missing = chunks.difference(self._ids)
         for chunk in missing.intersection(self._older):
             self._ids[chunk] = self._older.pop(chunk)
         missing = list(missing.difference(self._ids))
         for chunk, ids in zip(missing, self._encode(missing), strict=True):
-            self._ids[chunk] = array("i", ids).tobytes()
-        find = self._ids.__getitem__
-        return [b"".join(map(find, chunks)) for chunks in texts]
+            self._ids[chunk] = ids if isinstance(ids, bytes) else array("i", ids).tobytes()
+
+
+_tables: dict[str, ChunkTable] = {}
+
+
+def worker_table(tokenizer_file: str, build: Callable[[str], ChunkTable]) -> ChunkTable:
+    """The worker's table for a tokenizer, kept from task to task; there is one at a time."""
+    if tokenizer_file not in _tables:
+        free_tables()
+        _tables[tokenizer_file] = build(tokenizer_file)
+    return _tables[tokenizer_file]
+
+
+def free_tables() -> None:
+    """Give the table's memory back, for work in the same worker that has no use for it."""
+    if _tables:
+        _tables.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
 
 def id_lists(ids: list[bytes]) -> pa.Array:
