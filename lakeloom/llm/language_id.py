@@ -81,17 +81,16 @@ class LanguageModel:
         return names, np.where(sizes > 0, np.clip(known[np.arange(len(texts)), best], 0, 1), 0)
 
 
-def labelled_sample(documents: DataFrame, labelled: DataFrame, max_rows: int = 4000) -> DataFrame:
-    """``text`` and ``lang`` of up to ``max_rows`` of the ``labelled`` documents per language.
+def labelled_sample(labelled: DataFrame, max_rows: int = 4000) -> DataFrame:
+    """``text`` and ``lang`` of about ``max_rows`` labelled documents per language, all if there are fewer.
 
     The bound keeps training cheap at any corpus size; which rows are taken
     depends on a hash of ``doc_id`` alone.
     """
-    order = Window.partitionBy("lang").orderBy("hashed", "doc_id")
-    chosen = (labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL")
-              .select("doc_id", "lang", F.xxhash64("doc_id").alias("hashed"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_rows))
-    return documents.select("doc_id", "text").join(chosen.select("doc_id", "lang"), "doc_id").select("text", "lang")
+    labelled = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))  # a row per language
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    return labelled.join(F.broadcast(sizes), "lang").where(place * F.col("n") < max_rows).select("text", "lang")
 
 
 def train(labelled: DataFrame, min_share: float = 2e-5) -> LanguageModel:

@@ -117,7 +117,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document; a quarter of the documents is held out of training."""
     documents = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
-    model = language_id.train(language_id.labelled_sample(documents, documents.where(~held_out)))
+    model = language_id.train(language_id.labelled_sample(documents.where(~held_out)))
     found = language_id.identify(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
