@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.repeats import WHOLE, Places, covered, mix, ranges, repeated_places
+from lakeloom.llm.repeats import WHOLE, Places, covered, mix, ranges, repeated_places, text_size
 from lakeloom.llm.tables import stored
 
 _BYTES = mix(np.arange(256, dtype=np.uint64), 5)
@@ -114,8 +114,10 @@ def remove_repeats(df: DataFrame, length: int = 400, sample: int = 128) -> DataF
     """
     df = df.select(F.col("doc_id").cast("long").alias("doc"), "text")
     known = df.where("doc IS NOT NULL")
-    sampled = stored(repeated_places(known, lambda b: _sampled(b, length, sample), variants=True), "sampled")
-    suffixes = repeated_places(known.join(sampled, "doc"), lambda b: _suffixes(b, length))
+    size = text_size(known)
+    sampled = stored(repeated_places(known, size, lambda b: _sampled(b, length, sample), variants=True,
+                                     slice_bytes=2 << 20), "sampled")
+    suffixes = repeated_places(known.join(sampled, "doc"), size, lambda b: _suffixes(b, length), slice_bytes=2 << 20)
     # Both joins read the same shuffled texts, as all is one query from here on.
     joined = known.join(sampled, "doc", "left").join(suffixes.withColumnRenamed("spans", "windows"), "doc", "left")
     nameless = df.where("doc IS NULL").selectExpr("*", "CAST(NULL AS binary) AS spans", "CAST(NULL AS binary) AS windows")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.repeats import Places, covered, mix, ranges, repeated_places
+from lakeloom.llm.repeats import Places, covered, mix, ranges, repeated_places, text_size
 from lakeloom.llm.tables import stored
 
 ROUNDS = 7
@@ -125,8 +125,9 @@ def remove_repeats(df: DataFrame, window: int = 20) -> DataFrame:
     """
     df = df.select(F.col("doc_id").cast("long").alias("doc"), "text")
     known = df.where("doc IS NOT NULL")
-    tied = stored(repeated_places(known, lambda b: _tied_windows(b, window)), "tied")
-    repeated = repeated_places(known.join(tied, "doc"), lambda b: _compared_windows(b, window), keep_first=True)
+    size = text_size(known)
+    tied = stored(repeated_places(known, size, lambda b: _tied_windows(b, window)), "tied")
+    repeated = repeated_places(known.join(tied, "doc"), size, lambda b: _compared_windows(b, window), keep_first=True)
     # Both joins read the same shuffled texts, as all is one query from here on.
     joined = known.join(repeated, "doc", "left")
     nameless = df.where("doc IS NULL").selectExpr("*", "CAST(NULL AS binary) AS spans")

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeloom.llm.wordtable import slices
 
@@ -80,7 +81,12 @@ def _judge(places: Places, keep_first: bool) -> tuple[np.ndarray, np.ndarray, np
     return repeated, first, mixed
 
 
-def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Places], keep_first: bool = False,
+def text_size(df: DataFrame) -> int:
+    """The bytes of all texts."""
+    return df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def repeated_places(df: DataFrame, size: int, name_places: Callable[[pa.RecordBatch], Places], keep_first: bool = False,
                     variants: bool = False, slice_bytes: int = 8 << 20) -> DataFrame:
     """One row per ``doc``, with the ``spans`` (packed pairs of start and end) of its places that repeat.
 
@@ -89,9 +95,11 @@ def repeated_places(df: DataFrame, name_places: Callable[[pa.RecordBatch], Place
     does not count as repeated.  With ``variants``, a place whose variant repeats
     has ``WHOLE`` added to its end, and where a name has several variants, one
     place of each is returned as it is.
+
+    There are as many buckets and parts of documents as texts of ``size`` bytes
+    need for each to fit into a task.
     """
-    parts = 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = 2 * parts
+    buckets, parts = max(128, size >> 24), max(64, size >> 25)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
