@@ -3,15 +3,19 @@ regular tables and on the odd copy (NULLs, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from lakeloom.jobs import analyst_reports as an
 from lakeloom.jobs import config_reports as cr
 from lakeloom.jobs import customer_reports as cu
 from lakeloom.jobs import history_reports as hr
 from lakeloom.jobs import run_log_reports as rl
 from lakeloom.jobs import source_reports as sr
 from lakeloom.jobs import views as vw
-from tests.compare import assert_same
+from lakeloom.operators.profile import profile
+from tests.compare import assert_same, duckdb_result
 
 CASES = [
     (cr.config_flatten, cr.FLATTENED_CONFIG_SQL),
@@ -32,6 +36,8 @@ CASES = [
     (vw.raw_zone_compaction, vw.COMPACTED_RAW_ZONE_SQL),
     (vw.batch_date_range, vw.BATCHES_IN_DATE_RANGE_SQL),
     (vw.parquet_declared_scan, vw.DECLARED_CUSTOMERS_SCAN_SQL),
+    (an.segment_history, an.SEGMENT_HISTORY_SQL),
+    (an.shareable_lake_copy, an.SHARED_CUSTOMERS_SQL),
     (cu.point_in_time_customer_join, cu.POINT_IN_TIME_CUSTOMERS_SQL),
     (cu.customer_currency_load, cu.CUSTOMER_CURRENCY_SQL),
     (hr.scd2_history, hr.SCD2_HISTORY_SQL),
@@ -68,3 +74,23 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_source_profile_counts_every_column(spark, odd):
+    profiled = {(r.table_name, r.column_name): tuple(r)[2:] for r in an.source_profile(spark, odd).collect()}
+    for table in ("accounts", "customers", "employees", "purchases"):
+        path = f"{odd}/{table}.parquet"
+        for column in spark.read.parquet(path).columns:
+            _, counted = duckdb_result(odd, f"""
+                SELECT (SELECT count(*) FROM {table}), (SELECT count(*) FROM {table} WHERE "{column}" IS NULL),
+                       count(*), coalesce(max(n), 0)
+                FROM (SELECT "{column}", count(*) AS n FROM {table} WHERE "{column}" IS NOT NULL GROUP BY 1)""")
+            assert profiled.pop((table, column))[:4] == counted[0], (table, column)
+    assert not profiled
+
+
+def test_profile_of_odd_columns(spark):
+    rows = [("b", None, True, dt.date(2024, 1, 2)), ("B ", None, None, None), ("é", None, False, dt.date(999, 1, 1)), ("", None, True, None)]
+    got = {r.column_name: tuple(r)[2:] for r in profile(spark.createDataFrame(rows, "t string, n int, f boolean, d date"), "x").collect()}
+    assert got == {"t": (4, 0, 4, 1, "", "é"), "n": (4, 4, 0, 0, None, None), "f": (4, 1, 2, 2, "false", "true"),
+                   "d": (4, 2, 2, 1, "0999-01-01", "2024-01-02")}
