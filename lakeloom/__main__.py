@@ -13,9 +13,10 @@ import argparse
 import inspect
 import sys
 
-from lakeloom.jobs import config_reports, extracts, history_reports, run_log_reports, source_reports, views
+from lakeloom.jobs import (analyst_reports, config_reports, customer_reports, extracts, history_reports,
+                           run_log_reports, source_reports, views)
 
-JOB_MODULES = [config_reports, run_log_reports, extracts, views, history_reports, source_reports]
+JOB_MODULES = [analyst_reports, config_reports, customer_reports, run_log_reports, extracts, views, history_reports, source_reports]
 
 
 def available_jobs() -> dict:
