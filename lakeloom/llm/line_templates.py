@@ -8,11 +8,13 @@ is boilerplate, and its lines are dropped.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.shingle_join import shingle_sets
@@ -20,24 +22,48 @@ from lakeloom.llm.tables import stored, words
 from lakeloom.llm.wordtable import slices
 
 FIELD = "<*>"
+_DIGIT = re.compile(b"[0-9]")
 # Texts are near copies of others if less than this share of their shingles is their own.
 OWN_SHARE = 0.25
 # So many shingles stand for a text.
 SAMPLE = 32
 
 
-def _leaf(ws: Column, depth: int) -> Column:
-    leading = F.transform(F.slice(ws, 1, depth), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
-    return F.xxhash64(F.size(ws), leading)
+def _lines(df: DataFrame, depth: int, whole: bool) -> DataFrame:
+    """The leaf of every line with a word, and the line itself if ``whole``.
 
+    Without the lines, the leaves of a slice are counted as ``n`` at once.
+    """
+    field = FIELD.encode()
+
+    def leaf(ws: list[bytes]) -> int:
+        leading = (field if _DIGIT.search(w) else w for w in ws[:depth])
+        return xxhash.xxh3_64_intdigest(b" ".join([b"%d" % len(ws), *leading])) - (1 << 63)
 
-def _lines(df: DataFrame, depth: int) -> DataFrame:
-    """Every line with a word: its leaf, and its words as names of place and word."""
-    split = F.transform(F.split("text", "\n"), lambda line: words(line))
-    rows = df.select(F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("text").alias("copy"), split.alias("lines"))
-    return (rows.select("doc", "copy", F.posexplode("lines").alias("at", "line")).where(F.size("line") > 0)
-            .select("doc", "copy", "at", _leaf(F.col("line"), depth).alias("leaf"),
-                    F.transform("line", lambda w, i: F.xxhash64(i, w)).alias("words")))
+    def lines(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes, int]]:
+        for row, text in enumerate(batch.column("text").cast(pa.binary()).to_pylist()):
+            for at, line in enumerate((text or b"").split(b"\n")):
+                if ws := line.split():
+                    yield row, at, line, leaf(ws)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for each in batches:
+            for batch in slices(each, "text"):
+                rows = list(lines(batch))
+                if whole:
+                    of, at, text, leaves = zip(*rows, strict=True) if rows else ((), (), (), ())
+                    ids = batch.select(["doc", "copy"]).take(pa.array(of, pa.int64()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*ids.columns, pa.array(at, pa.int32()), pa.array(leaves, pa.int64()), pa.array(text, pa.binary()).cast(pa.string())],
+                        ["doc", "copy", "at", "leaf", "line"])
+                else:
+                    leaves, n = np.unique(np.array([row[3] for row in rows], np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(leaves), pa.array(n, pa.int64())], ["leaf", "n"])
+
+    if not whole:
+        return df.select("text").mapInArrow(run, "leaf long, n long")
+    rows = df.select(F.xxhash64("doc_id", "text").alias("doc"), F.xxhash64("text").alias("copy"), "text")
+    return rows.mapInArrow(run, "doc long, copy long, at int, leaf long, line string")
 
 
 def _leaders(patterns: np.ndarray, min_constant: float) -> np.ndarray:
@@ -109,9 +135,11 @@ def drop_templates(df: DataFrame, min_docs: int = 10, depth: int = 3, min_consta
     NULL and empty texts, and lines without words, stay as they are.  A text
     that loses all its lines becomes empty; no row is lost.
     """
-    lines = _lines(df, depth)
-    leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs), "leaves")
-    frequent = stored(lines.join(leaves.select("leaf"), "leaf"), "lines")
+    leaves = _lines(df, depth, whole=False).groupBy("leaf").agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
+    leaves = stored(leaves.select("leaf"), "leaves")
+    # Words are named by their place and themselves.
+    frequent = stored(_lines(df, depth, whole=True).join(leaves, "leaf").select(
+        "doc", "copy", "at", "leaf", F.transform(words(F.col("line")), lambda w, i: F.xxhash64(i, w)).alias("words")), "lines")
 
     # A word that fewer lines of the leaf have at its place is constant in no template that recurs.
     constants = (frequent.select("leaf", F.explode("words").alias("word")).groupBy("leaf", "word").count()
@@ -126,12 +154,12 @@ def drop_templates(df: DataFrame, min_docs: int = 10, depth: int = 3, min_consta
     # The margin is for sums of fractions.
     recurring = (named.select("copy", "template").distinct().join(_weights(df), "copy")
                  .groupBy("template").agg(F.sum("weight").alias("docs")).where(F.col("docs") > min_docs - 1e-6))
-    dropped = named.join(recurring, "template", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("_dropped"))
+    dropped = named.join(recurring, "template", "left_semi").groupBy("doc").agg(F.collect_set("at").alias("dropped"))
 
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
+    left = F.array_join(F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
     kept = df.drop("n_dropped_lines")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(left).alias("text")
-    return (kept.withColumn("_doc", F.xxhash64("doc_id", "text"))
-            .join(dropped.withColumnRenamed("doc", "_doc"), "_doc", "left")
-            .select(*(text if c == "text" else F.col(c) for c in kept.columns),
-                    F.coalesce(F.size("_dropped"), F.lit(0)).alias("n_dropped_lines")))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(left).alias("text")
+    return (kept.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
+            .join(dropped, "doc", "left")
+            .select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in kept.columns),
+                    F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped_lines")))

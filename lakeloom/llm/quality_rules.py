@@ -15,6 +15,7 @@ from lakeloom.llm.tables import let, words
 
 # Rules in the order of their bits, and when a document fails each of them.
 # All but the first two compare shares, so an empty text fails none of those.
+# Distinct words grow slower than a text, about with the root of its length.
 RULES: dict[str, str] = {
     "too_few_words": "n_words < 50",
     "repeated_windows": "100 * n_repeat_words > 50 * n_words",
@@ -22,7 +23,7 @@ RULES: dict[str, str] = {
     "duplicate_lines": "100 * n_dup_lines > 60 * n_lines",
     "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
     "letterless_words": "100 * n_letter_words < 60 * n_words",
-    "few_distinct_words": "100 * n_distinct_words < 10 * n_words AND n_words < 2000",
+    "few_distinct_words": "n_distinct_words < 2 * sqrt(n_words)",
 }
 
 # Policies by version: the rules that reject a document.
