@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.wordtable import free_tables
 
-_WORD = re.compile(r"[^\W\d_]{4,}")
+_WORD = re.compile(r"[^\W\d_]+")
 # Bytes a window must save with the toxic dictionary to be counted, loosest first.
 LEVELS = (3, 5, 7, 9)
 BTLAZY2 = 6
@@ -109,7 +109,7 @@ def train(labelled: DataFrame, toxic_words: int = 4000, ordinary_words: int = 12
     n = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(n) < 2:
         return ToxicityModel([], [], [-30.0] + [0.0] * (2 * len(LEVELS)))
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{4,})"))
+    found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     pairs = labelled.select("label", found.alias("word")).select("label", F.explode(F.arrays_zip(
         "word", F.concat(F.array(F.lit("")), "word").alias("before"))).alias("p"))
     counts = (pairs.select("label", "p.word", "p.before").where("word IS NOT NULL").distinct()
