@@ -126,15 +126,19 @@ def _candidates(df: DataFrame, size: int, similarity: float) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                names, begins = shingle_sets(batch, size)
-                sets = _set_names(names, begins)
-                signs, owners = signatures(names, begins, similarity)
+                parts, done = [], 0
+                for part in slices(batch, "text", 1 << 19):  # signatures take many times the room of their texts
+                    names, begins = shingle_sets(part, size)
+                    signs, owners = signatures(names, begins, similarity)
+                    parts.append((signs, owners + done, _set_names(names, begins), np.diff(begins)))
+                    done += part.num_rows
+                signs, owners, sets, sizes = map(np.concatenate, zip(*parts, strict=True))
                 first = np.zeros(len(sets), bool)
                 first[np.unique(sets, return_index=True)[1]] = True
                 signs, owners = signs[first[owners]], owners[first[owners]]
                 docs = batch.column("doc").to_numpy(zero_copy_only=False)
                 out = []
-                for key, columns in ((signs, (signs, sets[owners])), (docs.view(np.uint64), (docs, sets, np.diff(begins)))):
+                for key, columns in ((signs, (signs, sets[owners])), (docs.view(np.uint64), (docs, sets, sizes))):
                     bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
                     order = np.argsort(bucket, kind="stable")
                     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))

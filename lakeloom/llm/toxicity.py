@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.wordtable import free_tables
+from lakeloom.llm.wordtable import free_tables, slices
 
 _WORD = re.compile(r"[^\W\d_]+")
 # Bytes a window must save with the toxic dictionary to be counted, loosest first.
@@ -40,7 +40,7 @@ class ToxicityModel:
     toxic: list[str]
     ordinary: list[str]
     weights: list[float] | None = None
-    max_windows: int = 500_000
+    max_windows: int = 200_000
 
     def __getstate__(self) -> dict:
         return {k: getattr(self, k) for k in ("toxic", "ordinary", "weights", "max_windows")}
@@ -89,10 +89,11 @@ def _with_features(df: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_tables()
-        for batch in batches:
-            found = pa.array([model.features(x) for x in batch.column("text").to_pylist()], pa.list_(pa.float64()))
-            rest = batch.select(names)
-            yield pa.RecordBatch.from_arrays([*rest.columns, found], [*names, "features"])
+        for whole in batches:
+            for batch in slices(whole, "text", 1 << 20):
+                found = pa.array([model.features(x) for x in batch.column("text").to_pylist()], pa.list_(pa.float64()))
+                rest = batch.select(names)
+                yield pa.RecordBatch.from_arrays([*rest.columns, found], [*names, "features"])
 
     return df.select(*kept.columns, "text").mapInArrow(run, kept.select("*", F.array(F.lit(0.0)).alias("features")).schema)
 
@@ -151,12 +152,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int = 800
 
 
 def keep(df: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The rows of ``df`` whose ``text`` scores under ``limit``."""
+    """The rows of ``df`` whose ``text`` scores under ``limit``; NULL and empty texts are scored like others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_tables()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for batch in slices(whole, "text", 1 << 20):
                 found = np.array([model.features(x) for x in batch.column("text").to_pylist()])
                 yield batch.filter(pa.array(model.score(found) < limit))
 
