@@ -4,7 +4,7 @@ A streaming aggregation keeps, per source, the log row with the greatest
 ``seq`` (``max`` over a struct led by ``seq``): its state lives in Spark's
 state store and survives restarts through the checkpoint, and a row with a
 smaller ``seq`` arriving later cannot replace it.  Every micro-batch writes
-the (small, one row per source) state table as a new snapshot for alerting.
+the state table, one row per source, as a new snapshot for alerting.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ def latest_by_source(log_stream: DataFrame) -> DataFrame:
 
 def write_state(view_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        ViewStore(batch.sparkSession, view_root).write(batch.coalesce(1), f"b{batch_id:012d}")
+        # Few files, yet each part of the state is worked out by a task of its own.
+        ViewStore(batch.sparkSession, view_root).write(batch.hint("rebalance"), f"b{batch_id:012d}")
 
     return write
 

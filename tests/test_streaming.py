@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from lakeloom.sinks.views import ViewStore
 from lakeloom.sources.lake import read_raw, read_table
 from lakeloom.streaming.current_view import merge_batches, read_current_view, start_current_view
 from lakeloom.streaming.ingest import BatchStamps, start_ingest
-from lakeloom.streaming.run_monitor import STATE_COLUMNS, start_monitor
+from lakeloom.streaming.run_monitor import STATE_COLUMNS, start_monitor, write_state
 
 
 def split_into_files(df, folder, name, parts, order_col, descending=False):
@@ -98,6 +99,17 @@ def test_run_monitor_keeps_greatest_seq(spark, tiny):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_state_is_worked_out_by_many_tasks(spark, tmp_path):
+    def task(batches):
+        for batch in batches:
+            yield batch.assign(task=TaskContext.get().taskAttemptId())
+
+    write_state(str(tmp_path))(spark.range(0, 40, 1, 4).mapInPandas(task, "id long, task long"), 0)
+    state = ViewStore(spark, str(tmp_path)).read()
+    assert state.count() == 40
+    assert state.select("task").distinct().count() == 4
+
+
 def test_replayed_micro_batch_lands_once(spark, tiny):
     from lakeloom.streaming.ingest import land_batches
 
