@@ -38,6 +38,25 @@ def test_backfill_lands_every_row_once_and_resumes(spark, tiny):
     assert {r.extract_successful: r["count"] for r in per_chunk} == {"N": len(chunks), "Y": len(chunks)}
 
 
+def test_backfill_reads_its_source_once(spark, tmp_path):
+    start = dt.datetime(2024, 1, 1, 6)
+    marks = [start, start + dt.timedelta(microseconds=1), start + dt.timedelta(days=1),
+             start + dt.timedelta(days=1, microseconds=1), start + dt.timedelta(days=3), None]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    source = spark.createDataFrame(list(enumerate(marks)), "id long, at timestamp_ntz").mapInPandas(count, "id long, at timestamp_ntz")
+    chunks = backfill(spark, source, "s.t", "at", f"{tmp_path}/raw", RunLog(spark, f"{tmp_path}/log"), str(start))
+    assert [c.row_count for c in chunks] == [2, 1, 1]
+    assert read.value == 2 * len(marks)  # for the greatest mark, and for all chunks
+    stamps = {r["id"]: r["jdbc_extract_time"] for r in read_raw(spark, f"{tmp_path}/raw").collect()}
+    assert stamps == {1: "2024-01-02_06-00-00", 2: "2024-01-02_06-00-00", 3: "2024-01-03_06-00-00", 4: "2024-01-04_06-00-00"}
+
+
 def test_backfill_job_rows_add_up(spark, tiny):
     df = extracts.backfill_by_day(spark, tiny)
     total = read_table(spark, tiny, "purchases").where("updated_at > timestamp_ntz'2023-12-31 00:00:00'").count()
